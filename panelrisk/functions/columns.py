@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | float) -> str:
+    """A value from the data as SQL text. Text goes as bytes, so that nothing in it needs escaping."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{float(value)!r}D"
+
+
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array constant, sent to the JVM in one call however long it is and folded there."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

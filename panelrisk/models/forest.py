@@ -35,6 +35,11 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
 
 
+def gather(values: np.ndarray, positions: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The values at positions that are known to be valid. Skipping NumPy's check more than halves the cost."""
+    return values.take(positions, axis, mode="wrap")
+
+
 @dataclass(frozen=True, eq=False)
 class Forest:
     """The nodes of all trees, tree after tree. A row goes left if its value is at most the threshold."""
@@ -92,7 +97,7 @@ class Forest:
         """Each row's margin from the trees numbered up to each of ``last_tree_nos``."""
         counts = np.searchsorted(self.nodes["tree_no"][self.roots], last_tree_nos, side="right")
         values = np.ascontiguousarray(self.nodes["value"])
-        stages = [values.take(reached).cumsum(axis=0)[counts - 1].T for reached in self._route(x)]
+        stages = [gather(values, reached).cumsum(axis=0)[counts - 1].T for reached in self._route(x)]
         return np.where(counts > 0, np.concatenate(stages), 0.0)
 
     def _route(self, x: np.ndarray) -> Iterator[np.ndarray]:
@@ -111,5 +116,5 @@ class Forest:
             row_starts = np.arange(len(block)) * block.shape[1]
             at = np.repeat(roots[:, None], len(block), axis=1)
             for _ in range(depth):
-                at = left.take(at) + (block.take(column.take(at) + row_starts) > threshold.take(at))
+                at = gather(left, at) + (gather(block, gather(column, at) + row_starts) > gather(threshold, at))
             yield at

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.functions.columns import column_names, constant_array, quoted
+from panelrisk.functions.columns import column_names, constant_array, literal, quoted
 from panelrisk.operators.ordered import with_rank
 from panelrisk.operators.panel import active_customers, in_last_months
 from panelrisk.operators.skew import per_customer
@@ -84,41 +84,41 @@ class Vocabulary:
         """The dummies' names, by column and then by level."""
         return [f"{name}_{level_text(level)}" for name, levels in self.levels.items() for level in levels[1:]]
 
-    def hits(self, first_slot: int = 0) -> Column:
+    def hits(self, first_slot: int = 0) -> list[Column]:
         """For each categorical, the slot of the dummy that a statement has, or null if it has none."""
         slots = []
         for name, levels in self.levels.items():
-            position = self._position(name)
-            slots.append(F.when(position > 1, position + (first_slot - 2)))
+            slots.append(_numbered(name, levels[1:], first_slot))
             first_slot += len(levels[1:])
-        return F.array(*slots).cast("array<int>")
+        return slots
 
     def one_hot(self, statements: DataFrame) -> DataFrame:
         """Replace the categoricals by their dummies. A missing, lowest or unseen level gives only zeros."""
-        owners = [owner for owner, levels in enumerate(self.levels.values()) for _ in levels[1:]]
+        kept = [(name, level) for name, levels in self.levels.items() for level in levels[1:]]
         flags = [
-            f"int(_hits[{owner}] <=> {slot}) AS {quoted(name)}"
-            for slot, (owner, name) in enumerate(zip(owners, column_names(self.dummies)))
+            f"int({quoted(name)} <=> {literal(level)}) AS {quoted(dummy)}"
+            for (name, level), dummy in zip(kept, column_names(self.dummies))
         ]
-        others = [quoted(name) for name in statements.columns if name not in self.levels]
-        return statements.withColumn("_hits", self.hits()).selectExpr(*others, *flags)
+        return statements.selectExpr("*", *flags).drop(*self.levels)
 
     def dummies_held(self) -> Column:
         """The names of the dummies that are 1 for a statement."""
         names = constant_array(self.dummies, "string")
-        return F.transform(F.array_compact(self.hits()), lambda slot: names[slot])
+        return F.array_compact(F.array(*[names[slot] for slot in self.hits()]))
 
     def unseen_columns(self) -> Column:
         """The categoricals in which a statement has a level that the vocabulary does not know."""
-        return F.array_compact(F.array(*[F.when(self._position(name) == 0, name) for name in self.levels]))
+        unseen = [
+            F.when(F.isnotnull(quoted(name)) & F.isnull(_numbered(name, levels)), name)
+            for name, levels in self.levels.items()
+        ]
+        return F.array_compact(F.array(*unseen))
+
 
-    def _position(self, name: str) -> Column:
-        """A value's place among its column's levels, from 1; 0 if unseen and null if missing."""
-        levels = self.levels[name]
-        if not levels:
-            return F.when(F.isnotnull(quoted(name)), 0)
-        known = constant_array(levels, "string" if isinstance(levels[0], str) else "double")
-        return F.array_position(known, F.col(quoted(name)))
+def _numbered(column: str, levels: Sequence, first: int = 0) -> Column:
+    """The number of a column's value among the levels; null if it is none of them."""
+    pairs = ", ".join(f"{literal(level)}, {number}" for number, level in enumerate(levels, first))
+    return F.expr(f"map({pairs})[{quoted(column)}]" if levels else "int(NULL)")
 
 
 def response_rates(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabulary) -> DataFrame:
@@ -127,7 +127,7 @@ def response_rates(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabular
     Only the levels that a statement has are counted. The zeros are filled in after aggregation.
     """
     every_statement = -1
-    slots = F.array_append(vocabulary.hits(), every_statement)
+    slots = F.array(F.lit(every_statement), *vocabulary.hits())
     counts = F.struct(*[F.count_if(window_flag(n)).alias(f"in_{n}m") for n in spec.horizons])
     responses = []
     for n in spec.horizons:

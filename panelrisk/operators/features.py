@@ -52,24 +52,28 @@ def _measure_feature_names(spec: PanelSpec) -> list[str]:
     return [f"{measure}_{ending}" for measure in spec.measures for ending in measure_statistics(spec)]
 
 
-def _summarised_series(statements: DataFrame, spec: PanelSpec, observations: Column) -> DataFrame:
-    """Summarise numbered series of values for each active customer, with one shuffle and no join.
+def _summarised_series(
+    statements: DataFrame, spec: PanelSpec, values: Sequence[str], marks: Sequence[Column] = ()
+) -> DataFrame:
+    """Summarise numbered series for each active customer, with one shuffle and no join.
 
-    ``observations`` lists a statement's ``(slot, value)`` pairs, and every statement must fill slot 0. The
-    result maps each slot, in the column ``series``, to its ``stats`` in the order of ``measure_statistics``
-    and to its number of ``rows`` in each trailing window.
+    Every statement adds each of the SQL expressions ``values`` to the series of that position, and a row to
+    each further series whose number is among its ``marks``. The column ``series`` of the result maps a number
+    to ``stats``, in the order of ``measure_statistics``, and to the count of ``rows`` in each window.
     """
+    cells = F.array(*[F.expr(f"double({value})") for value in values], *marks)
     stats = F.array(*[statistic(name, "value", months) for name, months in measure_statistics(spec).values()])
     rows_per_window = F.array(*[F.count_if(window_flag(n)) for n in spec.horizons])
-    summary = F.struct(stats.alias("stats"), rows_per_window.alias("rows"))
 
     def aggregate(rows: DataFrame) -> DataFrame:
         return (
             with_window_flags(rows, F.lit(spec.as_of), spec.horizons)
-            .select(KEY, *map(window_flag, spec.horizons), F.inline_outer(observations))
+            .select(KEY, *map(window_flag, spec.horizons), cells.alias("cells"))
+            .select("*", F.posexplode_outer("cells").alias("position", "value"))
+            .withColumn("slot", F.expr(f"IF(position < {len(values)}, position, int(value))"))
             .where("slot IS NOT NULL")
             .groupBy(KEY, "slot")
-            .agg(summary.alias("summary"))
+            .agg(F.struct(stats.alias("stats"), rows_per_window.alias("rows")).alias("summary"))
             .groupBy(KEY)
             .agg(F.expr("map_from_entries(collect_list(struct(slot, summary))) AS series"))
         )
@@ -78,11 +82,6 @@ def _summarised_series(statements: DataFrame, spec: PanelSpec, observations: Col
     return summarised.where(f"series[0].rows[{spec.horizons.index(spec.active_months)}] > 0")
 
 
-def _observations(values: Sequence[str]) -> Column:
-    pairs = [f"named_struct('slot', {slot}, 'value', double({value}))" for slot, value in enumerate(values)]
-    return F.expr(f"array({', '.join(pairs)})")
-
-
 def _measure_block(spec: PanelSpec) -> Column:
     slots = constant_array(range(len(spec.measures)), "int")
     return F.flatten(F.transform(slots, lambda slot: F.col("series")[slot]["stats"]))
@@ -90,7 +89,7 @@ def _measure_block(spec: PanelSpec) -> Column:
 
 def measure_matrix(statements: DataFrame, spec: PanelSpec) -> FeatureTable:
     """The lifetime and trailing features of every measure, one row per active customer."""
-    series = _summarised_series(statements, spec, _observations([quoted(name) for name in spec.measures]))
+    series = _summarised_series(statements, spec, [quoted(name) for name in spec.measures])
     rows = series.select(KEY, _measure_block(spec).alias(FEATURES))
     return FeatureTable(rows, tuple(_measure_feature_names(spec)))
 
@@ -98,15 +97,13 @@ def measure_matrix(statements: DataFrame, spec: PanelSpec) -> FeatureTable:
 def feature_matrix(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabulary) -> FeatureTable:
     """Key, label and every feature of ``feature_names``, one row per active customer.
 
-    Whatever a statement says is treated as a value in some series: its measures and codes, its age in days,
-    its label, and a mark for each dummy it has. One grouping summarises them all alike.
+    Whatever a statement says is treated as part of some series: its measures and codes, its age in days, its
+    label, and a mark for each dummy it has. One grouping summarises them all alike.
     """
     columns = list(dict.fromkeys([*spec.measures, *family_columns(spec)]))
     values = [*map(quoted, columns), f"datediff(DATE '{spec.as_of}', {DATE})", LABEL_ORDER]
     age_slot, label_slot, first_dummy_slot = len(columns), len(columns) + 1, len(values)
-    hits = vocabulary.hits(first_dummy_slot)
-    marks = [F.struct(hits[i].alias("slot"), F.expr("double(NULL) AS value")) for i in range(len(vocabulary.levels))]
-    series = _summarised_series(statements, spec, F.concat(_observations(values), F.array(*marks)))
+    series = _summarised_series(statements, spec, values, vocabulary.hits(first_dummy_slot))
 
     def lifetime(slot: int, name: str) -> Column:
         return F.expr(f"series[{slot}].stats[{LIFETIME_STATISTICS.index(name)}]")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions.dates import days_between, in_trailing_window
+from panelrisk.operators.skew import lookup_side, pooled_accounts
 from panelrisk.spec import DATE, KEY, LABEL, PanelSpec
 
 # One integer that sorts by date, then label 1 before 0 before none. Unlike the minimum of a struct, its
@@ -83,16 +84,22 @@ def exposure(statements: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
-def with_date_numbers(statements: DataFrame) -> DataFrame:
-    """Number each customer's distinct statement dates from 1, in ``date_no``.
+def sorted_with_date_numbers(statements: DataFrame) -> DataFrame:
+    """Order by customer and date, and number each customer's distinct dates from 1 in ``date_no``.
 
-    The window runs over distinct days, which the calendar bounds even for a pooled account.
+    One range shuffle serves both the order and the numbering. A pooled account is cut into pieces by day and
+    by the task that read it, and takes its numbers from the list of its days, which the calendar bounds.
     """
-    date_no = F.row_number().over(Window.partitionBy(KEY).orderBy(DATE))
-    days = statements.select(KEY, DATE).distinct().withColumn("date_no", date_no)
-    return statements.join(days, [KEY, DATE]).select(*statements.columns, "date_no")
-
-
-def sort_panel(statements: DataFrame) -> DataFrame:
-    """Order by customer, then date. A crowded day of one customer may spread over neighbouring tasks."""
-    return statements.withColumn("_origin", F.spark_partition_id()).orderBy(KEY, DATE, "_origin").drop("_origin")
+    columns, piece = statements.drop("date_no").columns, [KEY]
+    pooled = pooled_accounts(statements)
+    if pooled:
+        days = statements.where(F.col(KEY).isin(pooled)).select(KEY, DATE).distinct()
+        days = days.withColumn("_day", F.row_number().over(Window.partitionBy(KEY).orderBy(DATE)))
+        statements = statements.withColumn("_reader", F.spark_partition_id())
+        statements = statements.join(lookup_side(days), [KEY, DATE], "left")
+        statements = statements.withColumn("_reader", F.when(F.isnotnull("_day"), F.col("_reader")))
+        piece += ["_day", "_reader"]
+    date_no = F.dense_rank().over(Window.partitionBy(*piece).orderBy(DATE))
+    numbered = statements.repartitionByRange(*piece).withColumn("date_no", date_no)
+    ordered = numbered.sortWithinPartitions(*piece, DATE)
+    return ordered.select(*columns, F.coalesce("_day", "date_no").alias("date_no") if pooled else "date_no")

@@ -18,14 +18,14 @@ _SAMPLED_ROWS_PER_ACCOUNT = 100
 BROADCAST_BYTES = 32 * 2**20
 
 
-def pooled_accounts(statements: DataFrame, min_rows: int) -> list:
-    """The customers with the most statements, if they have about ``min_rows`` or more.
+def pooled_accounts(statements: DataFrame) -> list:
+    """The customers with the most statements, if they have about ``POOLED_ROWS`` or more.
 
     The list comes from a sample of the key column. It only picks a plan, so results never depend on it.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_ACCOUNT / min_rows)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_ACCOUNT / POOLED_ROWS)
     sizes = statements.select(KEY).dropna().sample(fraction, seed=0).groupBy(KEY).count()
-    largest = sizes.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
+    largest = sizes.where(F.col("count") >= fraction * POOLED_ROWS).orderBy(F.desc("count"))
     return [row[KEY] for row in largest.limit(MAX_POOLED_ACCOUNTS).collect()]
 
 
@@ -37,7 +37,7 @@ def per_customer(statements: DataFrame, aggregate: Callable[[DataFrame], DataFra
     grouping inside ``aggregate`` reuses that partitioning. Pooled accounts take the opposite way: they are
     aggregated where they lie and only their partial results are shuffled. No row may lack its customer.
     """
-    pooled = pooled_accounts(statements, POOLED_ROWS)
+    pooled = pooled_accounts(statements)
     if not pooled:
         return aggregate(statements.repartition(KEY))
     is_pooled = F.col(KEY).isin(pooled)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import column_names, quoted
 from panelrisk.operators.encoding import Vocabulary, level_counts
-from panelrisk.operators.panel import customer_status, exposure, sort_panel, up_to_cutoff, with_date_numbers
+from panelrisk.operators.panel import customer_status, exposure, sorted_with_date_numbers, up_to_cutoff
 from panelrisk.sources.artifacts import store_table
 from panelrisk.sources.tables import read_panel
 from panelrisk.sources.workspace import output_folder
@@ -17,7 +17,7 @@ from panelrisk.spec import DATE, KEY, LABEL
 def cutoff_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the statements up to the cutoff by customer and date, with null as the only missing marker."""
     statements, spec = read_panel(spark, data_dir)
-    panel = sort_panel(with_date_numbers(up_to_cutoff(statements, spec.cutoff)))
+    panel = sorted_with_date_numbers(up_to_cutoff(statements, spec.cutoff))
     return store_table(panel, f"{output_folder(spark, 'cutoff_panel', out_dir)}/cutoff_panel")
 
 

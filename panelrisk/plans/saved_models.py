@@ -17,7 +17,7 @@ from panelrisk.operators.metrics import labelled_auc, log_loss, roc_auc
 from panelrisk.operators.policy import is_accepted
 from panelrisk.operators.statistics import name_slots
 from panelrisk.plans.inputs import saved_splits
-from panelrisk.sources.artifacts import store_csv, write_csv
+from panelrisk.sources.artifacts import write_csv
 from panelrisk.sources.tables import read_panel, read_table
 from panelrisk.sources.workspace import materialize, output_folder
 from panelrisk.spec import KEY, LABEL, SCORE, SPLIT
@@ -29,8 +29,9 @@ TREES_PER_STAGE = 10
 def pd_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the saved customers with the saved tree model, and publish features and scores as CSV."""
     folder = output_folder(spark, "pd_batch_scoring", out_dir)
-    scored = score(saved_splits(spark, data_dir), load_forest(spark, data_dir))
-    return store_csv(scored.to_columns(), f"{folder}/scored_features").select(KEY, SPLIT, LABEL, "margin", SCORE)
+    scored = score(saved_splits(spark, data_dir), load_forest(spark, data_dir)).apply(materialize)
+    write_csv(scored.to_columns().drop(SPLIT, LABEL, "margin"), f"{folder}/scored_features")
+    return scored.rows.select(KEY, SPLIT, LABEL, "margin", SCORE)
 
 
 def network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

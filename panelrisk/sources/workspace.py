@@ -28,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Where a job writes: ``out_dir`` if given, else a new folder inside the shared one."""
-    folder = str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    if out_dir:
+        return str(out_dir).rstrip("/")
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
     log.info("%s writes to %s", job, folder)
     return folder
 

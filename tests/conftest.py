@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from panelrisk.operators import skew
 from panelrisk.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -36,3 +38,27 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    """A data folder of a few hundred made-up rows that are as awkward as the tables may be."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep all shuffle partitions, so that small inputs are cut up as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def at_scale(spark, many_slices, monkeypatch):
+    """Make small inputs take the plans of large ones: pooled accounts apart, and nothing broadcast."""
+    monkeypatch.setattr(skew, "POOLED_ROWS", 40)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
