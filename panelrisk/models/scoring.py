@@ -17,7 +17,7 @@ from panelrisk.functions.columns import constant_array
 from panelrisk.functions.rowwise import sigmoid
 from panelrisk.models.forest import Forest
 from panelrisk.models.network import Network
-from panelrisk.models.shards import as_matrix, as_vectors
+from panelrisk.models.vectors import as_matrix, as_vectors
 from panelrisk.operators.feature_table import FEATURES, FeatureTable
 from panelrisk.spec import SCORE
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.models.forest import Forest, probability
-from panelrisk.models.shards import DRAW, Report, Shards, as_matrix, as_vectors, shard_count, with_draw
+from panelrisk.models.shards import DRAW, Report, Shards, shard_count, with_draw
+from panelrisk.models.vectors import as_matrix, as_vectors
 from panelrisk.operators.feature_table import FEATURES, FeatureTable
 from panelrisk.sources.tables import local_table
 from panelrisk.spec import LABEL

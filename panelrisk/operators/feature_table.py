@@ -6,8 +6,9 @@ So features travel as an array beside their names, and become columns or rows on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,19 @@ class FeatureTable:
         vector = _vector([f"{FEATURES}[{i}]" for i in self.positions(names)])
         return FeatureTable(self.rows.selectExpr(*self.other_columns, vector), tuple(names))
 
+    def renamed(self, new_names: Mapping[str, str]) -> FeatureTable:
+        """Give some features other names."""
+        return FeatureTable(self.rows, tuple(new_names.get(name, name) for name in self.names))
+
+    def join(self, block: FeatureTable, how: Literal["left", "inner"] = "left") -> FeatureTable:
+        """Append another table's features by customer. In a left join, those it lacks get missing values."""
+        if shared := set(self.names) & set(block.names):
+            raise ValueError(f"both tables have the features {sorted(shared)}")
+        appended = F.coalesce("_block", F.array_repeat(F.lit(None), len(block.names)))
+        rows = self.rows.join(block.rows.selectExpr(KEY, f"{FEATURES} AS _block"), KEY, how)
+        rows = rows.withColumn(FEATURES, F.concat(FEATURES, appended)).drop("_block")
+        return FeatureTable(rows, self.names + block.names)
+
     def filled(self, constant: float = 0.0) -> FeatureTable:
         """Replace missing values by a constant and count the replacements in ``filled_count``."""
         columns = {

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelrisk.models.scoring import score
 from panelrisk.models.store import load_forest
@@ -23,11 +24,13 @@ from panelrisk.spec import DATE, KEY, SCORE, PanelSpec
 from panelrisk.streaming.runtime import drain, keep_current, read_stream
 
 
-def _statement_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PanelSpec]:
-    return read_stream(spark, data_dir, "statements", STATEMENT_SCHEMA), PanelSpec.of(STATEMENT_SCHEMA)
+def _statement_stream(spark: SparkSession, data_dir: str, schema: StructType) -> tuple[DataFrame, PanelSpec]:
+    return read_stream(spark, data_dir, "statements", schema), PanelSpec.of(schema)
 
 
-def stream_statement_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_statement_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+) -> DataFrame:
     """Check arriving lines, append the sound ones to a table kept by month, and summarise that table.
 
     Every batch has its own folder inside a month, which a replay of the batch replaces.
@@ -35,7 +38,7 @@ def stream_statement_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     folder = output_folder(spark, "stream_statement_ingest", out_dir)
     path = f"{folder}/ingested_statements"
     lines = read_stream(spark, data_dir, "statement_lines", SCHEMAS["statement_lines"])
-    checked = check_lines(data_lines(lines), STATEMENT_SCHEMA)
+    checked = check_lines(data_lines(lines), schema)
 
     def by_month(batch: DataFrame) -> DataFrame:
         return accepted_lines(batch).withColumn("month_start", F.trunc(DATE, "month"))
@@ -63,28 +66,34 @@ def stream_statement_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
-def stream_customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_customer_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+) -> DataFrame:
     """Keep every customer's lifetime statistics and trailing means current."""
     folder = output_folder(spark, "stream_customer_features", out_dir)
-    statements, spec = _statement_stream(spark, data_dir)
+    statements, spec = _statement_stream(spark, data_dir, schema)
     aggregates = [*lifetime_columns(), *trailing_columns(spec.horizons, ["mean"])]
     features = measure_aggregates(up_to_cutoff(statements, spec.cutoff), spec, aggregates)
     # A statement updates all measures of its customer, so the customer alone is the key.
     return keep_current(features, f"{folder}/customer_features", [KEY])
 
 
-def stream_customer_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_customer_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+) -> DataFrame:
     """Keep every customer's label, recency and cohort current, whatever order the statements come in."""
     folder = output_folder(spark, "stream_customer_status", out_dir)
-    status = customer_status(*_statement_stream(spark, data_dir)).drop("disputed")
+    status = customer_status(*_statement_stream(spark, data_dir, schema)).drop("disputed")
     return keep_current(status, f"{folder}/customer_status", [KEY])
 
 
-def stream_statement_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_statement_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+) -> DataFrame:
     """Keep every active customer's probability of default and decision current."""
     folder = output_folder(spark, "stream_statement_scoring", out_dir)
     forest = load_forest(spark, data_dir)
-    statements, spec = _statement_stream(spark, data_dir)
+    statements, spec = _statement_stream(spark, data_dir, schema)
     customers = named_features(statements, spec, forest.features, [F.count("*").alias("statement_count")])
     scores = score(customers, forest).rows.select(KEY, "statement_count", SCORE, is_accepted().alias("accepted"))
     return keep_current(scores, f"{folder}/customer_scores", [KEY])
