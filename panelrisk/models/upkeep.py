@@ -19,7 +19,7 @@ from panelrisk.spec import LABEL
 REFIT_RATE = 0.1
 REFIT_L2 = 1.0
 
-_MIN_SHARD_ROWS = 1000
+_MIN_SHARD_ROWS = 5000
 _LEAVES_PER_BLOCK = 400
 _SETTLED = 1e-8
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import column_names, constant_array, literal, quoted
 from panelrisk.operators.ordered import with_rank
-from panelrisk.operators.panel import active_customers, in_last_months
+from panelrisk.operators.panel import active_customers, in_last_months, up_to_cutoff
 from panelrisk.operators.skew import per_customer
 from panelrisk.operators.statistics import name_slots, window_flag, with_window_flags
 from panelrisk.sources.artifacts import read_manifest, write_manifest
@@ -155,10 +155,13 @@ def response_rates(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabular
 
 def level_outcomes(statements: DataFrame, spec: PanelSpec) -> DataFrame:
     """For each level, the default rate of the active customers who had it in the longest window."""
-    recent = in_last_months(statements, spec.as_of, max(spec.horizons))
+
+    def labelled_levels(rows: DataFrame) -> DataFrame:
+        recent = in_last_months(rows, spec.as_of, max(spec.horizons))
+        return _levels(recent, spec, [KEY]).distinct().join(active_customers(rows, spec), KEY)
+
     outcomes = (
-        per_customer(recent, lambda rows: _levels(rows, spec, [KEY]).distinct())
-        .join(active_customers(statements, spec), KEY)
+        per_customer(up_to_cutoff(statements, spec.cutoff), labelled_levels)
         .groupBy("slot", "code", "text")
         .agg(
             F.count("*").alias("customers"),

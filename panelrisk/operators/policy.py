@@ -45,9 +45,9 @@ def decision(score: str, threshold: float = STANDARD_THRESHOLD) -> Column:
     return F.when(F.isnull(score), "unscored").when(is_accepted(threshold, score), "accepted").otherwise("declined")
 
 
-def strictest_policy(policies: Mapping[str, float] = POLICIES) -> Column:
+def strictest_policy(score: str = SCORE, policies: Mapping[str, float] = POLICIES) -> Column:
     """The name of the strictest policy that accepts the customer, or ``declined``."""
-    accepting = [F.when(is_accepted(policies[name]), name) for name in sorted(policies, key=policies.get)]
+    accepting = [F.when(is_accepted(policies[name], score), name) for name in sorted(policies, key=policies.get)]
     return F.coalesce(*accepting, F.lit("declined"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk.models.scoring import score
@@ -13,6 +13,7 @@ from panelrisk.operators import policy
 from panelrisk.operators.features import named_features
 from panelrisk.operators.panel import exposure
 from panelrisk.plans.inputs import logged_portfolio, saved_splits
+from panelrisk.plans.saved_models import monthly_pd_history
 from panelrisk.sources.artifacts import store_table
 from panelrisk.sources.tables import read_panel, read_table
 from panelrisk.sources.workspace import output_folder
@@ -79,3 +80,22 @@ def policy_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the customers, defaults and revenue that would change sides if a rival replaced the champion."""
     scores = policy.current_scores(read_table(spark, data_dir, "score_log"))
     return policy.swap_sets(scores, exposure(*read_panel(spark, data_dir)))
+
+
+def policy_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers who move between policy bands from one month end to the next.
+
+    ``share`` is taken of those who were in ``from_policy`` a month before and are still scored.
+    """
+    moves = (
+        monthly_pd_history(spark, data_dir)
+        .dropna(subset=f"previous_{SCORE}")
+        .groupBy(
+            "as_of",
+            policy.strictest_policy(f"previous_{SCORE}").alias("from_policy"),
+            policy.strictest_policy().alias("to_policy"),
+        )
+        .agg(F.count("*").alias("customers"))
+    )
+    origin = Window.partitionBy("as_of", "from_policy")
+    return moves.withColumn("share", F.col("customers") / F.sum("customers").over(origin))

@@ -10,6 +10,7 @@ from panelrisk.plans.inputs_sql import (
     feature_rows,
     tree_scores,
 )
+from panelrisk.plans.saved_models_sql import MONTHLY_PD_HISTORY
 
 _EARNED = "coalesce(CASE WHEN target = 0 THEN 12 * (0.02 * b_avg + 0.001 * s_avg) END, 0)"
 
@@ -96,3 +97,18 @@ FROM portfolio JOIN (SELECT customer_id, scorecard AS rival, y_hat AS rival_y_ha
 WHERE scorecard = 'champion' AND rival <> 'champion'
 GROUP BY ALL
 """
+
+POLICY_BAND = """
+    CASE WHEN {0} < 0.6 THEN 'conservative' WHEN {0} < 0.65 THEN 'standard' WHEN {0} < 0.93 THEN 'aggressive'
+         ELSE 'declined' END"""
+
+POLICY_MIGRATION = f"""
+SELECT *, customers / sum(customers) OVER (PARTITION BY as_of, from_policy) AS share
+FROM (
+    SELECT as_of, {POLICY_BAND.format("previous_y_hat")} AS from_policy, {POLICY_BAND.format("y_hat")} AS to_policy,
+           count(*) AS customers
+    FROM ({MONTHLY_PD_HISTORY})
+    WHERE previous_y_hat IS NOT NULL
+    GROUP BY ALL
+)
+"""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk.operators.encoding import Vocabulary, level_outcomes, response_rates
+from panelrisk.operators.features import feature_matrix
 from panelrisk.operators.profile import describe, holdout_shift, sketch_cohorts, sketch_percentiles
 from panelrisk.operators.statistics import name_slots, stacked
 from panelrisk.plans.inputs import saved_splits
 from panelrisk.sources.tables import read_panel
 from panelrisk.sources.workspace import materialize
-from panelrisk.spec import DATE
+from panelrisk.spec import DATE, LABEL
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,21 @@ def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for every saved feature that both holdouts resemble the training split."""
     return holdout_shift(saved_splits(spark, data_dir))
+
+
+def feature_matrix_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every feature of the full matrix before any fit: its gaps, its range, and its mean by outcome."""
+    statements, spec = read_panel(spark, data_dir)
+    matrix = feature_matrix(statements, spec, Vocabulary.fit(statements, spec))
+    screen = (
+        matrix.stacked()
+        .groupBy("slot")
+        .agg(
+            F.expr("100 * count_if(value IS NULL) / count(*) AS pct_missing"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            F.expr(f"avg(value) FILTER (WHERE {LABEL} = 0) AS paying_mean"),
+            F.expr(f"avg(value) FILTER (WHERE {LABEL} = 1) AS defaulting_mean"),
+        )
+    )
+    return name_slots(screen, matrix.names, "feature")

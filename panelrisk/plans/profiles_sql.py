@@ -1,6 +1,6 @@
 """The results of the exact profiling jobs, stated in DuckDB SQL."""
 
-from panelrisk.plans.features_sql import RESPONSE_FEATURES
+from panelrisk.plans.features_sql import CUSTOMER_FEATURE_MATRIX, RESPONSE_FEATURES
 from panelrisk.plans.inputs_sql import (
     MEASURES,
     PANEL,
@@ -77,3 +77,10 @@ FROM gaps
 GROUP BY holdout, feature
 HAVING NOT bool_and(in_train)
 """
+
+FEATURE_MATRIX_SCREEN = f"""
+SELECT feature, {PCT_MISSING} AS pct_missing, min(x) AS min_value, max(x) AS max_value,
+       avg(x) FILTER (target = 0) AS paying_mean, avg(x) FILTER (target = 1) AS defaulting_mean
+FROM (SELECT feature, target, feature_value AS x FROM ({CUSTOMER_FEATURE_MATRIX}))
+GROUP BY feature
+"""

@@ -1,13 +1,15 @@
-"""Jobs that judge the logged scores of outside scorecards."""
+"""Jobs that assess the logged scores of outside scorecards."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelrisk.operators.calibration import fit_calibration
-from panelrisk.operators.metrics import bounded_auc, deciles, roc_auc, roc_curve
+from panelrisk.operators.calibration import corrected_score, fit_calibration
+from panelrisk.operators.metrics import bounded_auc, deciles, log_loss, roc_auc, roc_curve
+from panelrisk.operators.skew import lookup_side
 from panelrisk.sources.tables import read_table
-from panelrisk.spec import SPLIT
+from panelrisk.spec import LABEL, SCORE, SPLIT
 
 
 def roc_auc_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,25 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def pd_calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for each scorecard the correction that turns its scores into true probabilities of default."""
     return fit_calibration(read_table(spark, data_dir, "score_log"), ["scorecard"])
+
+
+def calibration_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the correction fitted on train also improves each scorecard on the holdouts.
+
+    The corrected figures are null for a scorecard whose correction cannot be fitted.
+    """
+    scores = read_table(spark, data_dir, "score_log").dropna(subset=[SCORE, LABEL])
+    lines = lookup_side(fit_calibration(scores, ["scorecard"]).select("scorecard", "intercept", "slope"))
+    return (
+        scores.join(lines, "scorecard")
+        .withColumn("corrected", corrected_score())
+        .groupBy("scorecard", SPLIT)
+        .agg(
+            F.count("*").alias("labelled"),
+            F.avg(LABEL).alias("default_rate"),
+            F.avg(SCORE).alias(f"mean_{SCORE}"),
+            F.avg("corrected").alias("mean_corrected"),
+            log_loss().alias("log_loss"),
+            log_loss("corrected").alias("corrected_log_loss"),
+        )
+    )

@@ -34,9 +34,9 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Replace a Parquet output and return its rows as written."""
-    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path, mode="overwrite")
     return read_like(rows, path)
 
 

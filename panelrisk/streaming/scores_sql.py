@@ -1,13 +1,11 @@
 """What the score streams leave in their tables once every row has arrived, stated in DuckDB SQL."""
 
 from panelrisk.plans.inputs_sql import PATHS, SAVED, SCORES, tree_scores
-from panelrisk.plans.policy_sql import PORTFOLIO
+from panelrisk.plans.policy_sql import POLICY_BAND, PORTFOLIO
 
 STREAM_PD_DECISIONS = f"""
 WITH RECURSIVE {SAVED}, {PATHS}
-SELECT customer_id, y_hat,
-       CASE WHEN y_hat < 0.6 THEN 'conservative' WHEN y_hat < 0.65 THEN 'standard'
-            WHEN y_hat < 0.93 THEN 'aggressive' ELSE 'declined' END AS strictest_policy
+SELECT customer_id, y_hat, {POLICY_BAND.format("y_hat")} AS strictest_policy
 FROM {tree_scores("saved_values")}
 """
 

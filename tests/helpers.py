@@ -28,8 +28,10 @@ def _in_order(table: pa.Table) -> pa.Table:
     for name, column in zip(table.column_names, table.columns):
         if pa.types.is_floating(column.type):
             inexact[name] = column.cast(pa.float32(), safe=False)
+        elif pa.types.is_list(column.type):
+            exact[name] = pa.array(map(str, column.to_pylist()), pa.string())
         else:
-            exact[name] = pa.array(map(str, column.to_pylist()), pa.string()) if pa.types.is_list(column.type) else column
+            exact[name] = column
     keys = pa.table(exact | inexact).append_column("_position", pa.array(range(len(table)), pa.int64()))
     return table.take(keys.sort_by([(name, "ascending") for name in keys.column_names])["_position"])
 

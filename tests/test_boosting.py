@@ -42,7 +42,8 @@ def boost_in_memory(x, labels, params: BoostParams) -> np.ndarray:
     margins, weights = np.zeros(len(x)), np.where(labels == 1, params.default_weight, 1)
     for _ in range(params.trees):
         p = 1 / (1 + np.exp(-margins))
-        margins += params.learning_rate * greedy_tree(x, weights * (p - labels), weights * p * (1 - p), params.max_depth)
+        steps = greedy_tree(x, weights * (p - labels), weights * p * (1 - p), params.max_depth)
+        margins += params.learning_rate * steps
     return margins
 
 
@@ -93,7 +94,8 @@ def test_the_fit_ignores_row_order_sharding_and_all_but_labelled_train_rows(spar
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 300)
     monkeypatch.setattr(shards, "FAN_IN", 2)
     x = np.vstack([rows[0], np.full((300, 5), 99.0)])
-    table = feature_table(spark, x, [*rows[1], *[None, 1, 0] * 100], ["train"] * 1500 + ["train", "test1", "test2"] * 100)
+    splits = ["train"] * 1500 + ["train", "test1", "test2"] * 100
+    table = feature_table(spark, x, [*rows[1], *[None, 1, 0] * 100], splits)
     refitted = fit_forest(table.apply(lambda customers: customers.repartition(7)), SAMPLED)
     assert np.array_equal(refitted.nodes, forest.nodes)
 

@@ -64,7 +64,8 @@ def test_files_load_alike_however_they_are_quoted_or_ended(spark, tmp_path):
 
 def test_an_extract_takes_its_columns_from_the_header(spark, tmp_path):
     path = tmp_path / "extract.csv"
-    path.write_text("customer_ID,S_2,P_2,D_63,D_68,D_145,target\n007,2018-03-01,1,CO,6.0,,1.0\n8,2018-03-02,NA,,,2e0,\n")
+    lines = ["customer_ID,S_2,P_2,D_63,D_68,D_145,target", "007,2018-03-01,1,CO,6.0,,1.0", "8,2018-03-02,NA,,,2e0,"]
+    path.write_text("\n".join(lines))
     extract = read_extract(spark, str(path))
     spec = PanelSpec.of(extract.schema)
     assert (spec.measures, spec.categoricals, spec.text_categoricals) == (("p_2", "d_145"), ("d_63", "d_68"), ("d_63",))

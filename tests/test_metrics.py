@@ -6,7 +6,7 @@ import pytest
 
 from panelrisk.operators.calibration import fit_calibration
 from panelrisk.operators.metrics import bounded_auc, roc_auc, roc_curve
-from panelrisk.plans.scorecards import approx_roc_auc, pd_calibration_fit, roc_auc_by_split
+from panelrisk.plans.scorecards import approx_roc_auc, calibration_holdout_check, pd_calibration_fit, roc_auc_by_split
 from tests.helpers import pairwise_auc, read_pandas
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -114,3 +114,17 @@ def test_calibration_uses_only_usable_train_rows(spark, odd):
     for scorecard, rows in log[log.split_name == "train"].dropna().groupby("scorecard"):
         assert_at_maximum(fits[scorecard], rows.target, rows.y_hat.to_numpy())
         assert fits[scorecard].mean_y_hat == pytest.approx(rows.y_hat.mean())
+
+
+def test_the_correction_is_checked_on_every_split(spark, odd):
+    log = read_pandas(odd, "score_log").dropna().merge(pd_calibration_fit(spark, odd).toPandas())
+    clipped = log.y_hat.clip(1e-6, 1 - 1e-6)
+    log["corrected"] = 1 / (1 + np.exp(-log.intercept - log.slope * np.log(clipped / (1 - clipped))))
+    for score in ("y_hat", "corrected"):
+        log[f"{score}_loss"] = -np.log(np.maximum(np.where(log.target == 1, log[score], 1 - log[score]), 1e-15))
+    means = dict.fromkeys(["target", "y_hat", "corrected", "y_hat_loss", "corrected_loss"], "mean")
+    expected = log.groupby(["scorecard", "split_name"]).agg({"customer_id": "count"} | means)
+
+    found = calibration_holdout_check(spark, odd).toPandas().set_index(["scorecard", "split_name"]).sort_index()
+    np.testing.assert_allclose(found, expected)
+    assert found.mean_corrected["champion", "train"] == pytest.approx(found.default_rate["champion", "train"])
