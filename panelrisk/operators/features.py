@@ -58,8 +58,8 @@ def _summarised_series(
     """Summarise numbered series for each active customer, with one shuffle and no join.
 
     Every statement adds each of the SQL expressions ``values`` to the series of that position, and a row to
-    each further series whose number is among its ``marks``. The column ``series`` of the result maps a number
-    to ``stats``, in the order of ``measure_statistics``, and to the count of ``rows`` in each window.
+    each further series whose number is among its ``marks``. The array ``series`` of the result is ordered by that
+    number, ``slot``. It gives ``stats``, in the order of ``measure_statistics``, and the ``rows`` in each window.
     """
     cells = F.array(*[F.expr(f"double({value})") for value in values], *marks)
     stats = F.array(*[statistic(name, "value", months) for name, months in measure_statistics(spec).values()])
@@ -73,9 +73,9 @@ def _summarised_series(
             .withColumn("slot", F.expr(f"IF(position < {len(values)}, position, int(value))"))
             .where("slot IS NOT NULL")
             .groupBy(KEY, "slot")
-            .agg(F.struct(stats.alias("stats"), rows_per_window.alias("rows")).alias("summary"))
+            .agg(stats.alias("stats"), rows_per_window.alias("rows"))
             .groupBy(KEY)
-            .agg(F.expr("map_from_entries(collect_list(struct(slot, summary))) AS series"))
+            .agg(F.expr("sort_array(collect_list(struct(slot, stats, rows))) AS series"))
         )
 
     summarised = per_customer(up_to_cutoff(statements, spec.cutoff), aggregate)
@@ -83,8 +83,19 @@ def _summarised_series(
 
 
 def _measure_block(spec: PanelSpec) -> Column:
-    slots = constant_array(range(len(spec.measures)), "int")
-    return F.flatten(F.transform(slots, lambda slot: F.col("series")[slot]["stats"]))
+    return F.expr(f"flatten(slice(series.stats, 1, {len(spec.measures)}))")
+
+
+def _response_block(spec: PanelSpec, first_slot: int, dummies: int) -> Column:
+    """The rates and then the flags of each dummy; zeros for one that the customer never had."""
+    windows = range(len(spec.horizons))
+    responses = [f"s.rows[{i}] / series[0].rows[{i}]" for i in windows] + [f"sign(s.rows[{i}])" for i in windows]
+    marked = f"slice(series, {first_slot + 1}, {dummies})"
+    found = F.expr(f"map_from_entries(transform({marked}, s -> (s.slot, array({', '.join(responses)}))))")
+    zeros = F.array_repeat(constant_array([0] * len(responses), "double"), dummies)
+    absent = F.map_from_arrays(constant_array(range(first_slot, first_slot + dummies), "int"), zeros)
+    every = F.map_zip_with(absent, found, lambda slot, none, own: F.coalesce(own, none))
+    return F.flatten(F.sort_array(F.map_entries(every))["value"])
 
 
 def measure_matrix(statements: DataFrame, spec: PanelSpec) -> FeatureTable:
@@ -108,17 +119,11 @@ def feature_matrix(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabular
     def lifetime(slot: int, name: str) -> Column:
         return F.expr(f"series[{slot}].stats[{LIFETIME_STATISTICS.index(name)}]")
 
-    def responses(slot: Column) -> Column:
-        marked = F.coalesce(F.col("series")[slot]["rows"], constant_array([0] * len(spec.horizons), "bigint"))
-        rates = F.zip_with(marked, F.expr(f"series[{age_slot}].rows"), lambda part, whole: part / whole)
-        return F.concat(rates, F.transform(marked, lambda part: F.signum(part)))
-
     families = family_features({name: lifetime(slot, "mean") for slot, name in enumerate(columns)}, spec)
-    dummy_slots = constant_array(range(first_dummy_slot, first_dummy_slot + len(vocabulary.dummies)), "int")
     vector = F.concat(
         _measure_block(spec),
         F.array(lifetime(age_slot, "min"), *families.values()),
-        F.flatten(F.transform(dummy_slots, responses)),
+        _response_block(spec, first_dummy_slot, len(vocabulary.dummies)),
     )
     rows = series.select(KEY, label_of(lifetime(label_slot, "min")).alias(LABEL), vector.alias(FEATURES))
     return FeatureTable(rows, tuple(feature_names(spec, vocabulary)))

@@ -73,9 +73,9 @@ def read_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PanelSpec
     return statements, PanelSpec.of(statements.schema)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small table, such as a model or a list of trials, handed to the JVM without a Python task."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

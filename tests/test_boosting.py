@@ -5,13 +5,17 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from panelrisk.models import shards
-from panelrisk.models.boosting import fit_forest, fit_forests
+from panelrisk.models.boosting import BinnedRows, fit_forest, fit_forests, grow_forests
 from panelrisk.models.scoring import score
 from panelrisk.models.store import load_forest, save_forest
 from panelrisk.models.upkeep import refit_leaves
 from panelrisk.models.waves import BoostParams
+from panelrisk.operators.metrics import roc_auc
 from panelrisk.plans.inputs import saved_splits
 from tests.helpers import feature_table, learnable_rows, pairwise_auc, read_pandas
 
@@ -100,6 +104,27 @@ def test_the_fit_ignores_row_order_sharding_and_all_but_labelled_train_rows(spar
     assert np.array_equal(refitted.nodes, forest.nodes)
 
 
+def test_a_fit_survives_the_loss_of_every_cached_block(spark, forest, rows):
+    fit = grow_forests(BinnedRows.of(feature_table(spark, *rows)), [replace(SAMPLED, trees=4), SAMPLED])
+    next(fit)
+    spark.catalog.clearCache()
+    (finished,) = fit
+    assert np.array_equal(finished[SAMPLED].nodes, forest.nodes)
+
+
+def test_holdouts_are_ranked_as_well_as_by_mllib(spark, medium):
+    table = saved_splits(spark, medium).labelled()
+    ours = score(table, fit_forest(table, BoostParams(trees=15, learning_rate=0.1, max_depth=4, row_share=0.8))).rows
+
+    vectors = table.filled(-1000.0).rows.withColumn("features", array_to_vector(F.col("features")))
+    learner = GBTClassifier(labelCol="target", maxIter=15, stepSize=0.1, maxDepth=4, subsamplingRate=0.8, seed=1)
+    theirs = learner.fit(vectors.where("split_name = 'train'")).transform(vectors)
+    theirs = theirs.withColumn("y_hat", vector_to_array(F.col("probability"))[1])
+
+    aucs = [roc_auc(scored.where("split_name != 'train'"), []).first().auc for scored in (ours, theirs)]
+    assert aucs[0] == pytest.approx(aucs[1], abs=0.01)
+
+
 def test_a_shorter_model_is_the_start_of_a_longer_one(spark, forest, rows):
     shorter, longer = fit_forests(feature_table(spark, *rows), [SAMPLED, replace(SAMPLED, trees=23)])
     assert np.array_equal(shorter.nodes, forest.nodes)

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import csv
 from datetime import date
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import NumberFormatException
+from pyspark.sql.types import StructType
 
 from panelrisk.operators.deliveries import check_lines
 from panelrisk.operators.statistics import lifetime_statistics
 from panelrisk.plans import deliveries
+from panelrisk.plans.deliveries_sql import ACCEPTED, STATEMENT_DELIVERY_MERGE
 from panelrisk.sources.statement_files import read_extract
 from panelrisk.sources.tables import STATEMENT_SCHEMA
 from panelrisk.sources.upserts import UpsertTable
 from panelrisk.spec import PanelSpec
-from tests.helpers import assert_same_table
+from tests.helpers import assert_same_table, run_sql
 from tests.odd_tables import HEADER, csv_line, odd_tables, write_tables
 
 SOUND = {"customer_id": "k", "s_2": "2018-03-01", "b_15": "0.5", "target": "1"}
@@ -81,23 +84,32 @@ def test_a_corrupt_extract_stops_the_job(spark, tmp_path):
         read_extract(spark, str(tmp_path)).collect()
 
 
-def test_files_merge_alike_in_any_order_and_any_number_of_times(spark, odd, tmp_path):
+def delivery_of(folder: Path, *file_names: str) -> str:
+    """A data folder with all the odd statements but the lines of only some files."""
     tables = odd_tables()
+    lines = tables["statement_lines"].filter(pc.field("file_name").isin(file_names))
+    return write_tables(folder, {"statements": tables["statements"], "statement_lines": lines})
+
+
+def test_files_merge_alike_in_any_order_and_any_number_of_times(spark, odd, tmp_path):
     for step, names in enumerate([["ü.csv"], ["Z.csv", "narrow.csv"], ["a+b.csv"], ["Z.csv"]]):
-        lines = tables["statement_lines"].filter(pc.field("file_name").isin(names))
-        data_dir = write_tables(tmp_path / str(step), {"statements": tables["statements"], "statement_lines": lines})
-        merged = deliveries.statement_delivery_merge(spark, data_dir, tmp_path / "out")
-    assert_same_table(merged, deliveries.statement_delivery_merge(spark, odd))
-    assert len(list(tmp_path.glob("out/panel/*"))) == 4
+        merged = deliveries.statement_delivery_merge(spark, delivery_of(tmp_path / str(step), *names), tmp_path)
+    assert_same_table(merged, run_sql(STATEMENT_DELIVERY_MERGE, odd))
+    assert len(list(tmp_path.glob("panel/*"))) == 4
+
+    schema = StructType.fromDDL("file_name string, fault string")
+    quarantine = UpsertTable(spark, f"{tmp_path}/delivery_quarantine", schema, ["file_name"]).read()
+    faults = f"WITH {ACCEPTED} SELECT file_name, fault FROM checked WHERE fault IS NOT NULL"
+    assert_same_table(quarantine, run_sql(faults, odd))
 
 
-def test_a_refreshed_table_equals_a_full_rebuild(spark, odd, tmp_path):
-    merged = deliveries.statement_delivery_merge(spark, odd).drop("source_file")
+def test_a_table_refreshed_delivery_by_delivery_equals_a_full_rebuild(spark, odd, tmp_path):
+    merged = spark.createDataFrame(run_sql(STATEMENT_DELIVERY_MERGE, odd)).drop("source_file")
     rebuilt = lifetime_statistics(merged, PanelSpec.of(merged.schema))
+    for step, names in enumerate([["ü.csv", "Z.csv"], ["a+b.csv"], ["a+b.csv"]]):
+        deliveries.incremental_feature_refresh(spark, delivery_of(tmp_path / str(step), *names), tmp_path)
     stored = UpsertTable(spark, f"{tmp_path}/lifetime_features", rebuilt.schema, ["customer_id"])
-    for _ in range(2):
-        deliveries.incremental_feature_refresh(spark, odd, tmp_path)
-        assert_same_table(stored.read(), rebuilt)
+    assert_same_table(stored.read(), rebuilt)
 
 
 def test_rescoring_keeps_the_scores_of_untouched_customers(spark, odd, tmp_path):
