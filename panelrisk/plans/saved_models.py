@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import constant_array
 from panelrisk.functions.dates import month_ends
-from panelrisk.models.boosting import SELECTION_MODELS
+from panelrisk.models.params import SELECTION_MODELS
 from panelrisk.models.scoring import score, score_each, staged_margins
 from panelrisk.models.store import SCORING_MODEL, load_forest, load_networks
 from panelrisk.models.upkeep import node_traffic

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from panelrisk.models import shards
 from panelrisk.models.boosting import BinnedRows, fit_forest, fit_forests, grow_forests
+from panelrisk.models.params import BoostParams
 from panelrisk.models.scoring import score
 from panelrisk.models.store import load_forest, save_forest
 from panelrisk.models.upkeep import refit_leaves
-from panelrisk.models.waves import BoostParams
 from panelrisk.operators.metrics import roc_auc
 from panelrisk.plans.inputs import saved_splits
 from tests.helpers import feature_table, learnable_rows, pairwise_auc, read_pandas

@@ -7,8 +7,8 @@ import pytest
 
 from panelrisk import cli
 from panelrisk.models import search
-from panelrisk.models.boosting import SELECTION_MODELS
 from panelrisk.models.forest import probability
+from panelrisk.models.params import SELECTION_MODELS
 from panelrisk.operators.splits import split_sizes
 from panelrisk.operators.trials import BOOSTED_GRID, NETWORK_GRID, Grid
 from panelrisk.plans import end_to_end

@@ -7,7 +7,8 @@ import pytest
 
 from panelrisk.models.forest import probability
 from panelrisk.models.network import Network
-from panelrisk.models.network_training import NetworkParams, fine_tune, fit_networks
+from panelrisk.models.network_training import fine_tune, fit_networks
+from panelrisk.models.params import NetworkParams
 from panelrisk.models.store import load_networks, save_networks
 from tests.helpers import feature_table, learnable_rows, pairwise_auc
 
