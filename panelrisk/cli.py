@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,7 @@ from panelrisk.plans import (
     training,
     trials,
 )
-from panelrisk.session import build_session
+from panelrisk.session import AS_OF_SETTING, CUTOFF_SETTING, build_session
 from panelrisk.sources.artifacts import store_table
 from panelrisk.sources.workspace import output_folder
 from panelrisk.streaming import scores, statements
@@ -78,6 +79,8 @@ def _parser() -> argparse.ArgumentParser:
         help=f"the input folder (default: ${DATA_DIR_VARIABLE})",
     )
     parser.add_argument("--out-dir", help="the output folder; give the same one again to resume (default: a new one)")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="the day on which the trailing windows end")
+    parser.add_argument("--cutoff", type=date.fromisoformat, help="the day of the last statements to use")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     return parser
 
@@ -89,6 +92,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("panelrisk").setLevel(logging.INFO)
 
     spark, job = build_session(), jobs()[options.job]
+    for setting, day in ((AS_OF_SETTING, options.as_of), (CUTOFF_SETTING, options.cutoff)):
+        if day:
+            spark.conf.set(setting, day.isoformat())
     folder = output_folder(spark, options.job, options.out_dir)
     stores_more = "out_dir" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, out_dir=folder) if stores_more else job(spark, options.data_dir)

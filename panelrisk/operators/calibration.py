@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.rowwise import clip, logit, sigmoid
-from panelrisk.operators.skew import lookup_side
+from panelrisk.operators.skew import fits_broadcast
 from panelrisk.sources.workspace import materialize
 from panelrisk.spec import LABEL, SCORE, SPLIT, TRAIN
 
@@ -46,9 +46,10 @@ def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     # The line is a + b * z in the rescaled score z, and (da, db) is the step to try next.
     start = groups.where("overlap").select(*by, "centre", "scale", logit(F.col("default_rate")).alias("a"))
-    state = lookup_side(start.selectExpr("*", "0D AS b", "0D AS da", "0D AS db", "double('inf') AS loss"))
+    state = start.selectExpr("*", "0D AS b", "0D AS da", "0D AS db", "double('inf') AS loss")
+    few_groups = fits_broadcast(groups)
     for _ in range(_MAX_ITERATIONS):
-        state = lookup_side(_newton_step(points.where("n > 0"), state, by))
+        state = materialize(_newton_step(points.where("n > 0"), F.broadcast(state) if few_groups else state, by))
         if state.where(f"NOT ({_SETTLED})").isEmpty():
             break
     else:

@@ -45,14 +45,18 @@ def per_customer(statements: DataFrame, aggregate: Callable[[DataFrame], DataFra
     return ordinary.union(aggregate(statements.where(is_pooled)))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a materialized table, measured as text, is small enough to send to every executor."""
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: compute it once, measure it, and broadcast it if it is small.
 
     Otherwise the join shuffles both sides, and adaptive execution splits the partitions of heavy keys.
     """
     rows = materialize(rows)
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:

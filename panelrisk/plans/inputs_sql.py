@@ -59,13 +59,13 @@ exposure AS (
 )"""
 
 
-def categories(panel: str = "panel") -> str:
+def categories(panel: str = "panel", keep: str = "customer_id, s_2") -> str:
     """One row per statement and categorical that has a value."""
     codes = ", ".join(name if name in CODES else "NULL" for name in CATEGORICALS)
     texts = ", ".join(f"CAST({name} AS INTEGER) || '_0'" if name in CODES else name for name in CATEGORICALS)
     return f"""
     SELECT * FROM (
-        SELECT customer_id, s_2, unnest({CATEGORICALS}) AS column_name, unnest([{codes}]) AS code,
+        SELECT {keep}, unnest({CATEGORICALS}) AS column_name, unnest([{codes}]) AS code,
                unnest([{texts}]) AS level_text
         FROM {panel}
     ) WHERE level_text IS NOT NULL"""
@@ -114,11 +114,8 @@ def feature_rows(panel: str, dates: str = "(VALUES (DATE '2018-03-31', DATE '201
         )
         GROUP BY ALL
     ), marks AS (
-        SELECT customer_id.*, column_name || '_' || level_text AS dummy, count(*) AS marked
-        FROM ({categories('''(
-            SELECT * REPLACE ({'id': customer_id, 'as_of': as_of, 'months': months, 'size': window_size}
-                              AS customer_id)
-            FROM windowed)''')})
+        SELECT customer_id, as_of, months, window_size, column_name || '_' || level_text AS dummy, count(*) AS marked
+        FROM ({categories("windowed", "customer_id, as_of, months, window_size")})
         GROUP BY ALL
     )
     SELECT customer_id, as_of, measure || '_' || unnest(['mean', 'sum', 'min', 'max', 'std']) AS feature,
@@ -137,8 +134,8 @@ def feature_rows(panel: str, dates: str = "(VALUES (DATE '2018-03-31', DATE '201
            unnest([d_avg, r_avg, d_avg / nullif(r_avg, 0)])
     FROM family_means
     UNION ALL
-    SELECT id, as_of, dummy || unnest(['_response_rate_', '_ever_response_']) || months || 'm',
-           unnest([marked / size, 1])
+    SELECT customer_id, as_of, dummy || unnest(['_response_rate_', '_ever_response_']) || months || 'm',
+           unnest([marked / window_size, 1])
     FROM marks
 )"""
 

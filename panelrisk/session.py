@@ -1,16 +1,25 @@
-"""A Spark session with the settings that suit these jobs. The jobs also run in any other session."""
+"""A Spark session that suits these jobs, and the dates that any session can set for them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from panelrisk.functions.dates import month_ends
+from panelrisk.spec import PanelSpec
 
 Result = TypeVar("Result")
 
+AS_OF_SETTING = "spark.panelrisk.asOf"
+CUTOFF_SETTING = "spark.panelrisk.cutoff"
+EXPOSURE_MONTHS = 6
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,6 +44,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def panel_spec(spark: SparkSession, schema: StructType, **settings) -> PanelSpec:
+    """The roles of a panel's columns, with the session's dates unless ``settings`` say otherwise."""
+    return PanelSpec.of(schema, **(session_dates(spark) | settings))
+
+
+def session_dates(spark: SparkSession) -> dict[str, date]:
+    """The fields of ``PanelSpec`` that the session sets.
+
+    An as-of date is also the cutoff, unless one is given, and ends an exposure period of six calendar months.
+    """
+    dates = {}
+    if text := spark.conf.get(AS_OF_SETTING, None):
+        as_of = date.fromisoformat(text)
+        start = month_ends(as_of, EXPOSURE_MONTHS)[0].replace(day=1)
+        dates = {"as_of": as_of, "cutoff": as_of, "exposure_start": start, "exposure_end": as_of}
+    if text := spark.conf.get(CUTOFF_SETTING, None):
+        dates["cutoff"] = date.fromisoformat(text)
+    return dates
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit the Spark jobs of independent steps concurrently, under the caller's job group and tags."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

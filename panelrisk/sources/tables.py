@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from panelrisk.functions.missing import normalize_missing
+from panelrisk.session import panel_spec
 from panelrisk.spec import CATEGORICALS, DATE, KEY, LABEL, PanelSpec
 
 # The layout of a delivered statement: payment, balance, spend, delinquency and risk measures, then codes.
@@ -70,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PanelSpec]:
     """The statements with the roles of their columns."""
     statements = read_table(spark, data_dir, "statements")
-    return statements, PanelSpec.of(statements.schema)
+    return statements, panel_spec(spark, statements.schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

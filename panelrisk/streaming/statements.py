@@ -1,7 +1,8 @@
 """Streams of statements. There is no watermark: a statement counts however late it comes.
 
 State is one set of mergeable aggregates per customer, so it does not grow with a customer's statements, and
-the aggregates are the very ones that the batch jobs use.
+the aggregates are the very ones that the batch jobs use. They hold for one as-of date and cutoff, so other
+dates need another output folder.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from panelrisk.operators.features import named_features
 from panelrisk.operators.panel import customer_status, up_to_cutoff
 from panelrisk.operators.policy import is_accepted
 from panelrisk.operators.statistics import lifetime_columns, measure_aggregates, trailing_columns
+from panelrisk.session import panel_spec
 from panelrisk.sources.artifacts import read_like, replace_partitions
 from panelrisk.sources.tables import SCHEMAS, STATEMENT_SCHEMA
 from panelrisk.sources.workspace import output_folder
@@ -25,7 +27,7 @@ from panelrisk.streaming.runtime import drain, keep_current, read_stream
 
 
 def _statement_stream(spark: SparkSession, data_dir: str, schema: StructType) -> tuple[DataFrame, PanelSpec]:
-    return read_stream(spark, data_dir, "statements", schema), PanelSpec.of(schema)
+    return read_stream(spark, data_dir, "statements", schema), panel_spec(spark, schema)
 
 
 def stream_statement_ingest(
@@ -46,8 +48,8 @@ def stream_statement_ingest(
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            sound = by_month(batch).hint("rebalance", "month_start")
-            replace_partitions(sound.withColumn("batch_id", F.lit(batch_id)), path, ["month_start", "batch_id"])
+            sound = by_month(batch).withColumn("batch_id", F.lit(batch_id))
+            replace_partitions(sound, path, ["month_start", "batch_id"])
             rejected = rejected_lines(batch).withColumn("batch_id", F.lit(batch_id))
             replace_partitions(rejected, f"{folder}/ingest_quarantine", ["batch_id"])
         finally:

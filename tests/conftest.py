@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from panelrisk.operators import skew
 from panelrisk.session import build_session
 from tests.odd_tables import odd_tables, write_tables
+from tests.settings import KEEP_PARTITIONS, plans_for_large_data, session_settings
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -49,16 +49,11 @@ def odd(tmp_path_factory) -> str:
 @pytest.fixture
 def many_slices(spark):
     """Keep all shuffle partitions, so that small inputs are cut up as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, KEEP_PARTITIONS):
+        yield
 
 
 @pytest.fixture
-def at_scale(spark, many_slices, monkeypatch):
-    """Make small inputs take the plans of large ones: pooled accounts apart, and nothing broadcast."""
-    monkeypatch.setattr(skew, "POOLED_ROWS", 40)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def at_scale(spark):
+    with plans_for_large_data(spark):
+        yield

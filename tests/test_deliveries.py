@@ -114,8 +114,8 @@ def test_a_table_refreshed_delivery_by_delivery_equals_a_full_rebuild(spark, odd
 
 def test_rescoring_keeps_the_scores_of_untouched_customers(spark, odd, tmp_path):
     changes = deliveries.delivery_rescoring(spark, odd, tmp_path).dropna(subset="new_y_hat")
-    before = spark.read.parquet(str(min(tmp_path.glob("scores/*"))))
-    after = UpsertTable(spark, f"{tmp_path}/scores", before.schema, ["customer_id"]).read()
+    before = spark.read.parquet(str(min(tmp_path.glob("stored_scores/*"))))
+    after = UpsertTable(spark, f"{tmp_path}/stored_scores", before.schema, ["customer_id"]).read()
     new_scores = dict(changes.select("customer_id", "new_y_hat").collect())
     assert sorted(after.collect()) == sorted((dict(before.collect()) | new_scores).items())
     assert 0 < len(new_scores) < after.count()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pandas as pd
@@ -13,7 +14,8 @@ from panelrisk.operators.splits import split_sizes
 from panelrisk.operators.trials import BOOSTED_GRID, NETWORK_GRID, Grid
 from panelrisk.plans import end_to_end
 from panelrisk.plans.end_to_end import RunSettings, statements_to_policy_run
-from panelrisk.plans.panel_sql import EXPOSURE_AVERAGES
+from panelrisk.plans.panel_sql import EXPOSURE_AVERAGES, STATEMENT_RECENCY
+from panelrisk.session import AS_OF_SETTING
 from panelrisk.sources.artifacts import read_manifest
 from tests.helpers import assert_same_table, pairwise_auc, read_pandas, run_sql
 
@@ -118,3 +120,17 @@ def test_the_command_line_takes_the_data_folder_from_the_environment(spark, odd,
     monkeypatch.delenv(cli.DATA_DIR_VARIABLE)
     with pytest.raises(SystemExit):
         cli.main(["stage_row_counts"])
+
+
+def test_the_command_line_moves_the_dates(spark, odd, tmp_path):
+    try:
+        for job in ("exposure_averages", "statement_recency"):
+            cli.main([job, "--data-dir", odd, "--out-dir", str(tmp_path), "--as-of", "2017-12-31"])
+    finally:
+        spark.conf.unset(AS_OF_SETTING)
+
+    def moved(sql: str) -> str:
+        return re.sub("2018-03-31|2018-04-30", "2017-12-31", sql).replace("2017-10-01", "2017-07-01")
+
+    for job, sql in (("exposure_averages", EXPOSURE_AVERAGES), ("statement_recency", STATEMENT_RECENCY)):
+        assert_same_table(spark.read.parquet(f"{tmp_path}/results/{job}"), run_sql(moved(sql), odd))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from panelrisk.cli import jobs
 from tests.helpers import assert_same_table, run_sql
+from tests.settings import plans_for_large_data
 
 
 def _statement_of(job) -> str | None:
@@ -16,19 +18,37 @@ def _statement_of(job) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-STATED = [pytest.param(job, _statement_of(job), id=name) for name, job in jobs().items() if _statement_of(job)]
+JOBS = jobs()
+STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := _statement_of(job))}
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_the_sample_tables(spark, tiny, job, sql):
-    expected = run_sql(sql, tiny)
+def _run_selected(request, test, spark, data_dir: str) -> dict[str, Future]:
+    """Run the jobs that were selected for a test, several at a time, since tiny jobs mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, tiny):
+    return _run_selected(request, test_on_the_sample_tables, spark, tiny)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd):
+    with plans_for_large_data(spark):
+        return _run_selected(request, test_on_odd_rows_with_the_plans_for_large_data, spark, odd)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_tables(sample_results, tiny, name):
+    expected = run_sql(STATEMENTS[name], tiny)
     assert len(expected) > 0
-    assert_same_table(job(spark, tiny), expected)
+    assert_same_table(sample_results[name].result(), expected)
 
 
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd, job, sql):
-    expected = run_sql(sql, odd)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows_with_the_plans_for_large_data(odd_results, odd, name):
+    expected = run_sql(STATEMENTS[name], odd)
     assert len(expected) > 0
-    assert_same_table(job(spark, odd), expected)
+    assert_same_table(odd_results[name].result(), expected)
