@@ -17,7 +17,7 @@ from panelrisk.models.forest import LEAF, NODE, Forest
 from panelrisk.models.network import ACTIVATIONS, Network
 from panelrisk.sources.artifacts import manifest_path, read_manifest, write_manifest
 from panelrisk.sources.tables import SCHEMAS, collect_at_most, local_table, read_table, table_path
-from panelrisk.sources.workspace import is_finished
+from panelrisk.sources.workspace import is_finished, replacing
 
 SCORING_MODEL = "final"
 
@@ -77,7 +77,8 @@ def leaf_table(spark: SparkSession, forest: Forest, name: str) -> DataFrame:
 
 
 def _write_model_table(rows: DataFrame, folder: str, table: str) -> None:
-    rows.coalesce(1).write.parquet(table_path(folder, table), mode="overwrite")
+    path = table_path(folder, table)
+    replacing(rows.coalesce(1), path).parquet(path)
 
 
 def save_forest(spark: SparkSession, forest: Forest, folder: str, name: str = SCORING_MODEL, **details) -> None:

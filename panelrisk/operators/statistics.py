@@ -63,6 +63,11 @@ def name_slots(rows: DataFrame, names: Sequence[str], column: str) -> DataFrame:
     return named.withColumnRenamed("slot", column)
 
 
+def with_every_slot(summary: DataFrame, count: int) -> DataFrame:
+    """Add a row of nulls for each slot that a summary lacks because it had no input."""
+    return summary.sparkSession.range(count).selectExpr("int(id) AS slot").join(summary, "slot", "left")
+
+
 def lifetime_columns() -> list[Column]:
     """Aggregates: ``value_count`` and ``<statistic>_value`` over all stacked values."""
     statistics = [statistic(name, "value").alias(f"{name}_value") for name in LIFETIME_STATISTICS]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelrisk.operators.encoding import Vocabulary, level_outcomes, response_rates
 from panelrisk.operators.features import feature_matrix
 from panelrisk.operators.profile import describe, holdout_shift, sketch_cohorts, sketch_percentiles
-from panelrisk.operators.statistics import name_slots, stacked
+from panelrisk.operators.statistics import name_slots, stacked, with_every_slot
 from panelrisk.plans.inputs import saved_splits
 from panelrisk.sources.tables import read_panel
 from panelrisk.sources.workspace import materialize
@@ -21,6 +21,7 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every measure over all statements, with exact percentiles and its missing share."""
     statements, spec = read_panel(spark, data_dir)
     profile = describe(stacked(statements, spec.measures), ["slot"], (1, 5, 25, 50, 75, 95, 99))
+    profile = with_every_slot(profile, len(spec.measures)).fillna(0, "value_count")
     return name_slots(profile, spec.measures, "measure").drop("row_count")
 
 

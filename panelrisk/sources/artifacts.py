@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelrisk.sources.workspace import replacing
+
 CSV_DIALECT = {"header": True, "escape": '"'}
 
 # An empty field is missing and a quoted empty field is the empty text. Spark's reader only tells the two
@@ -18,8 +20,8 @@ EMPTY_TEXT_IS_A_VALUE = {"nullValue": "\0"}
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a CSV output. Missing values become empty fields and text keeps its outer spaces."""
-    writer = rows.write.options(**CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.partitionBy(*partition_by).csv(path, mode="overwrite")
+    writer = replacing(rows, path).options(**CSV_DIALECT).partitionBy(*partition_by)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -36,7 +38,7 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Replace a Parquet output and return its rows as written."""
-    rows.write.options(**options).partitionBy(*partition_by).parquet(path, mode="overwrite")
+    replacing(rows, path).options(**options).partitionBy(*partition_by).parquet(path)
     return read_like(rows, path)
 
 
@@ -54,7 +56,7 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
 def write_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
     """Describe a folder's content in JSON. It is written last, so it also marks the folder as complete."""
     document = spark.range(1, numPartitions=1).select(F.lit(json.dumps(manifest)))
-    document.write.mode("overwrite").text(manifest_path(folder))
+    replacing(document, manifest_path(folder)).text(manifest_path(folder))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +42,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def finished_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+def _matching(spark: SparkSession, pattern: str) -> Sequence:
+    """The Hadoop statuses of the paths that match a glob pattern, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark write has completed, in name order."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(status.getPath().getParent().getName() for status in found or ())
+    return sorted(marker.getPath().getParent().getName() for marker in _matching(spark, f"{parent}/*/_SUCCESS"))
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` has completed."""
-    parent, _, name = path.rpartition("/")
-    return bool(finished_folders(spark, parent or ".", name))
+    return bool(_matching(spark, f"{path}/_SUCCESS"))
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier Spark output at ``path``, whole or broken off, but nothing else."""
+    spark = rows.sparkSession
+    existing = _matching(spark, path)
+    if existing and not _matching(spark, f"{path}/{{_SUCCESS,_temporary,part-00000*}}"):
+        if existing[0].isFile() or _matching(spark, f"{path}/*"):
+            raise FileExistsError(f"{path} holds something other than an earlier output and is left alone")
+    return rows.write.mode("overwrite")
