@@ -68,39 +68,57 @@ def with_every_slot(summary: DataFrame, count: int) -> DataFrame:
     return summary.sparkSession.range(count).selectExpr("int(id) AS slot").join(summary, "slot", "left")
 
 
-def lifetime_columns() -> list[Column]:
-    """Aggregates: ``value_count`` and ``<statistic>_value`` over all stacked values."""
-    statistics = [statistic(name, "value").alias(f"{name}_value") for name in LIFETIME_STATISTICS]
-    return [statistic("count", "value").alias("value_count"), *statistics]
+def _lifetime_columns(value: str = "value") -> list[Column]:
+    """Aggregates: ``value_count`` and ``<statistic>_value`` over all values."""
+    statistics = [statistic(name, value).alias(f"{name}_value") for name in LIFETIME_STATISTICS]
+    return [statistic("count", value).alias("value_count"), *statistics]
 
 
-def trailing_columns(horizons: Sequence[int], names: Sequence[str] = TRAILING_STATISTICS) -> list[Column]:
-    """Aggregates: ``<statistic>_<n>m`` over the stacked values of each window."""
-    return [statistic(name, "value", n).alias(f"{name}_{n}m") for n in horizons for name in names]
+def _trailing_columns(spec: PanelSpec, names: Sequence[str], value: str = "value") -> list[Column]:
+    """Aggregates: ``<statistic>_<n>m`` over the values of each window."""
+    return [statistic(name, value, n).alias(f"{name}_{n}m") for n in spec.horizons for name in names]
 
 
-def measure_aggregates(statements: DataFrame, spec: PanelSpec, aggregates: Sequence[Column]) -> DataFrame:
-    """One row per customer and measure. Works on streams as well as on tables."""
-    flagged = with_window_flags(statements, F.lit(spec.as_of), spec.horizons)
-    values = stacked(flagged, spec.measures, [KEY, *map(window_flag, spec.horizons)])
-    return name_slots(values.groupBy(KEY, "slot").agg(*aggregates), spec.measures, "measure")
+def _per_measure(statements: DataFrame, spec: PanelSpec, aggregates: Sequence[Column]) -> DataFrame:
+    """One row per customer and measure."""
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        flagged = with_window_flags(rows, F.lit(spec.as_of), spec.horizons)
+        values = stacked(flagged, spec.measures, [KEY, *map(window_flag, spec.horizons)])
+        return values.groupBy(KEY, "slot").agg(*aggregates)
+
+    return name_slots(per_customer(statements, aggregate), spec.measures, "measure")
 
 
 def lifetime_statistics(statements: DataFrame, spec: PanelSpec) -> DataFrame:
     """Count, mean, sum, minimum, maximum and deviation of each customer's measures up to the cutoff."""
-    return per_customer(
-        up_to_cutoff(statements, spec.cutoff), lambda rows: measure_aggregates(rows, spec, lifetime_columns())
-    )
+    return _per_measure(up_to_cutoff(statements, spec.cutoff), spec, _lifetime_columns())
 
 
 def trailing_statistics(statements: DataFrame, spec: PanelSpec) -> DataFrame:
     """Mean, minimum, maximum and deviation of each active customer's measures in every trailing window."""
-    aggregates = [*trailing_columns(spec.horizons), F.bool_or(window_flag(spec.active_months)).alias("active")]
+    active = F.bool_or(window_flag(spec.active_months)).alias("active")
     recent = in_last_months(statements, spec.as_of, max(spec.horizons))
-    statistics = per_customer(recent, lambda rows: measure_aggregates(rows, spec, aggregates))
+    statistics = _per_measure(recent, spec, [*_trailing_columns(spec, TRAILING_STATISTICS), active])
     return statistics.where("active").drop("active")
 
 
+def running_statistics(statements: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Lifetime statistics and trailing means of each customer's measures, for a stream.
+
+    Here the measures are stacked after the aggregate, so that a statement touches one entry of the state store
+    instead of one per measure.
+    """
+    summaries = [
+        F.struct(*_lifetime_columns(measure), *_trailing_columns(spec, ["mean"], measure))
+        for measure in map(quoted, spec.measures)
+    ]
+    flagged = with_window_flags(up_to_cutoff(statements, spec.cutoff), F.lit(spec.as_of), spec.horizons)
+    customers = flagged.groupBy(KEY).agg(F.array(*summaries).alias("summaries"))
+    measures = customers.select(KEY, F.posexplode_outer("summaries").alias("slot", "summary"))
+    return name_slots(measures.select(KEY, "slot", "summary.*"), spec.measures, "measure")
+
+
 def family_features(means: Mapping[str, Column], spec: PanelSpec) -> dict[str, Column]:
     """The delinquency and risk averages and their ratio, from a customer's mean of each column.
 

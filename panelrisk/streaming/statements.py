@@ -15,9 +15,9 @@ from panelrisk.models.scoring import score
 from panelrisk.models.store import load_forest
 from panelrisk.operators.deliveries import accepted_lines, check_lines, data_lines, rejected_lines
 from panelrisk.operators.features import named_features
-from panelrisk.operators.panel import customer_status, up_to_cutoff
+from panelrisk.operators.panel import customer_status
 from panelrisk.operators.policy import is_accepted
-from panelrisk.operators.statistics import lifetime_columns, measure_aggregates, trailing_columns
+from panelrisk.operators.statistics import running_statistics
 from panelrisk.session import panel_spec
 from panelrisk.sources.artifacts import read_like, replace_partitions
 from panelrisk.sources.tables import SCHEMAS, STATEMENT_SCHEMA
@@ -73,10 +73,7 @@ def stream_customer_features(
 ) -> DataFrame:
     """Keep every customer's lifetime statistics and trailing means current."""
     folder = output_folder(spark, "stream_customer_features", out_dir)
-    statements, spec = _statement_stream(spark, data_dir, schema)
-    aggregates = [*lifetime_columns(), *trailing_columns(spec.horizons, ["mean"])]
-    features = measure_aggregates(up_to_cutoff(statements, spec.cutoff), spec, aggregates)
-    # A statement updates all measures of its customer, so the customer alone is the key.
+    features = running_statistics(*_statement_stream(spark, data_dir, schema))
     return keep_current(features, f"{folder}/customer_features", [KEY])
 
 
