@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +81,9 @@ def stream_daily_acceptance(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_current_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each customer's latest score per scorecard current, beside their balance and spend."""
     path = f"{output_folder(spark, 'stream_current_scores', out_dir)}/current_portfolio"
-    exposures = materialize(exposure(*read_panel(spark, data_dir)))
-    latest = current_scores(_score_stream(spark, data_dir))
-
-    def portfolio(scores: DataFrame) -> DataFrame:
-        columns = ["scorecard", KEY, "scored_at", SPLIT, LABEL, SCORE, "b_avg", "s_avg"]
-        return with_exposure(scores, exposures).select(*columns)
-
-    table = UpsertTable(spark, path, portfolio(latest).schema, ["scorecard", KEY])
-    return upsert_updates(latest, table, portfolio)
+    latest, exposures = current_scores(_score_stream(spark, data_dir)), exposure(*read_panel(spark, data_dir))
+    columns = ["scorecard", KEY, "scored_at", SPLIT, LABEL, SCORE, "b_avg", "s_avg"]
+    table = UpsertTable(spark, path, with_exposure(latest, exposures).select(*columns).schema, ["scorecard", KEY])
+    # The statements are aggregated once for all batches, and not at all if no score has arrived.
+    stored_exposures = cache(lambda: materialize(exposures))
+    return upsert_updates(latest, table, lambda scores: with_exposure(scores, stored_exposures()))

@@ -57,7 +57,7 @@ def test_the_bounds_enclose_the_auc_tightly(spark, cases):
         if exact is None:
             assert row.auc_low is row.auc_estimate is row.auc_high is None
         else:
-            assert row.auc_low - 1e-12 <= exact <= row.auc_high + 1e-12
+            assert row.auc_low <= exact <= row.auc_high
             assert 0 <= row.auc_low <= row.auc_estimate <= row.auc_high <= min(1, row.auc_low + 0.003)
 
 
