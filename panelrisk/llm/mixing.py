@@ -77,7 +77,9 @@ def mix_sources(docs: DataFrame, weights: Weights, size: Column | None = None, p
     replaced; all others pass through. No rows give no rows.
     """
     size = F.coalesce((word_count("text") if size is None else size).cast("long"), F.lit(0))
-    place = unit_interval(row_hash(docs, params.seed))
+    # Behind a generator, filters on the place are not rewritten as conditions on every column. Catalyst takes time
+    # exponential in the width of a table to track those.
+    place = F.explode_outer(F.array(unit_interval(row_hash(docs, params.seed))))
     placed = docs.select("source", size.alias("size"), place.alias("place"), F.struct("*").alias("row"))
     sizes = settle(placed.groupBy("source", "place").agg(F.sum("size").alias("size")))
 
