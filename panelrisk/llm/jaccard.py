@@ -192,9 +192,9 @@ def _links(visits: DataFrame, join: JaccardJoin) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     )
-    return tiles.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile.sort_by("node"), join), "node long, root long, links long"
-    )
+    # Left to itself, Spark would keep the join's partitioning, and with it all tiles of a leader in one task.
+    by_tile = tiles.repartition("leader", "low", "high").groupBy("leader", "low", "high")
+    return by_tile.applyInArrow(lambda tile: _link_tile(tile.sort_by("node"), join), "node long, root long, links long")
 
 
 def _link_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
