@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.models.forest import Forest, probability
-from panelrisk.models.shards import DRAW, Report, Shards, shard_count, with_draw
+from panelrisk.models.shards import DRAW, Report, Shards, shard_count, stored_margins, stored_rows, with_draw
 from panelrisk.models.vectors import as_matrix, as_vectors
 from panelrisk.operators.feature_table import FEATURES, FeatureTable
 from panelrisk.sources.tables import local_table
@@ -72,11 +72,11 @@ def refit_leaves(table: FeatureTable, forest: Forest) -> tuple[Forest, DataFrame
     def reached(vectors: pa.Array) -> pa.Array:
         return as_vectors(leaf_numbers[forest.leaves(as_matrix(vectors).take(columns, axis=1))])
 
-    rows = with_draw(train.rows).select(DRAW, LABEL, F.lit(0.0).alias("margin"), reached(FEATURES).alias("leaves"))
+    rows = stored_rows(with_draw(train.rows).select(DRAW, LABEL, reached(FEATURES).alias("leaves")))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     block_of_tree = first_leaves[:-1] // _LEAVES_PER_BLOCK
     fitted = []
-    with Shards(rows, shard_count(train.rows.count(), 4 * len(forest.roots), _MIN_SHARD_ROWS, cores)) as shards:
+    with Shards(rows, shard_count(rows.count(), 4 * len(forest.roots), _MIN_SHARD_ROWS, cores)) as shards:
         for block in np.unique(block_of_tree):
             first, last = np.flatnonzero(block_of_tree == block)[[0, -1]]
             fitted.append(_refit_block(shards, slice(first, last + 1), first_leaves[first : last + 2]))
@@ -108,7 +108,7 @@ def _refit_block(shards: Shards, trees: slice, first_leaves: np.ndarray) -> np.n
 
     def report(shard: pa.Table) -> Report:
         """Per leaf: rows, residual, hessian, and how its equation responds to each earlier leaf's value."""
-        leaves, labels, margins = own_leaves(shard), shard[LABEL].to_numpy(), shard["margin"].to_numpy()
+        leaves, labels, margins = own_leaves(shard), shard[LABEL].to_numpy(), stored_margins(shard)
         for tree, (start, end) in enumerate(zip(bounds, bounds[1:])):
             p, own, step = probability(margins), leaves[tree] - start, values[leaves[tree]]
             hessian = p * (1 - p)
@@ -132,5 +132,5 @@ def _refit_block(shards: Shards, trees: slice, first_leaves: np.ndarray) -> np.n
         if np.abs(change).max() < _SETTLED:
             break
 
-    shards.update("margin", lambda shard: pa.array(shard["margin"].to_numpy() + values[own_leaves(shard)].sum(0)))
+    shards.store_margins(lambda shard: stored_margins(shard) + values[own_leaves(shard)].sum(0))
     return np.array([values, counts])

@@ -9,12 +9,16 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from panelrisk.models import shards
-from panelrisk.models.boosting import BinnedRows, fit_forest, fit_forests, grow_forests
-from panelrisk.models.params import BoostParams
+from panelrisk.models import boosting, shards
+from panelrisk.models.binning import BinnedRows
+from panelrisk.models.boosting import fit_forest, fit_forests, grow_forests
+from panelrisk.models.forest import probability
+from panelrisk.models.params import FINAL_MODEL, SELECTION_MODELS, BoostParams
 from panelrisk.models.scoring import score
+from panelrisk.models.selection import fitted_importances
 from panelrisk.models.store import load_forest, save_forest
 from panelrisk.models.upkeep import refit_leaves
+from panelrisk.models.waves import Rows, Wave, wave_size
 from panelrisk.operators.metrics import roc_auc
 from panelrisk.plans.inputs import saved_splits
 from tests.helpers import feature_table, learnable_rows, pairwise_auc, read_pandas
@@ -66,7 +70,7 @@ def forest(spark, rows):
 
 
 def test_without_overlap_the_fit_is_plain_greedy_boosting(spark, rows):
-    params = BoostParams(trees=9, learning_rate=0.3, max_depth=2, default_weight=3, overlap=False)
+    params = BoostParams(trees=9, learning_rate=0.3, max_depth=2, default_weight=3, staleness=0)
     fitted = fit_forest(feature_table(spark, *rows), params)
     np.testing.assert_allclose(fitted.log_odds(rows[0]), boost_in_memory(*rows, params), atol=1e-3)
 
@@ -104,7 +108,62 @@ def test_the_fit_ignores_row_order_sharding_and_all_but_labelled_train_rows(spar
     assert np.array_equal(refitted.nodes, forest.nodes)
 
 
-def test_a_fit_survives_the_loss_of_every_cached_block(spark, forest, rows):
+def test_a_risk_in_the_top_percent_of_a_feature_is_found(spark):
+    x = np.random.default_rng(0).permutation(10_000)[:, None] / 10_000
+    payer, defaulter = probability(fit_forest(feature_table(spark, x, x[:, 0] >= 0.99)).log_odds(np.c_[[0.97, 0.995]]))
+    assert payer < 0.1 and defaulter > 0.9
+
+
+def test_a_sparse_feature_among_many_rows_gets_its_own_edges(spark):
+    x = np.zeros((60_000, 2))
+    x[:, 0], x[::1000, 1] = np.arange(60_000) % 7, np.linspace(1, 2, 60)
+    fitted = fit_forest(feature_table(spark, x, x[:, 1] > 1.5), BoostParams(trees=1, max_depth=1))
+    assert np.array_equal(fitted.log_odds(x) > 0, x[:, 1] > 1.5)
+
+
+def test_no_edge_divides_values_that_differ_only_by_rounding(spark):
+    x = np.array([[0.1 + 0.2, 1e-17, 5000.001], [0.3, 0, 5000.002], [0.5, 1, 5000.003]])
+    assert BinnedRows.of(feature_table(spark, x, [0, 1, 0])).widths.tolist() == [3, 3, 4]
+
+
+def test_overlapped_and_plain_fits_rate_the_same_features_highest_in_any_column_order(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(4000, 30))
+    labels = rng.random(4000) < probability(2 * x[:, 3] - 2 * x[:, 13] + 2 * x[:, 23])
+    table, overlapped = feature_table(spark, x, labels), BoostParams(trees=8, max_depth=2)
+    for order in (table.names, table.names[::-1]):
+        models = {"overlapped": overlapped, "plain": replace(overlapped, staleness=0)}
+        for rated in fitted_importances(table.select(order), models).values():
+            assert {row.feature for row in rated.where("importance > 0.005").collect()} == {"f3", "f13", "f23"}
+
+
+@pytest.mark.parametrize("params", [FINAL_MODEL, *SELECTION_MODELS.values(), replace(FINAL_MODEL, staleness=0.1)])
+def test_staleness_stays_within_its_bound_however_many_trees_are_finished(params):
+    for finished in (0, 50, 250):
+        started = min(finished, params.trees)
+        while size := wave_size(params, started, finished):
+            started += size
+        assert (started - finished - 1) * params.learning_rate <= params.staleness
+
+
+def test_a_shard_reports_only_the_bins_that_features_have_and_rows_fill():
+    bins = np.random.default_rng(0).integers(1, 3, (1000, 100), np.uint8)
+    rows = Rows.at(bins, np.arange(1000, dtype=np.uint64), np.arange(1000) % 2, np.zeros(1000), BoostParams())
+    for width in (3, 256):
+        ((_, sums),) = Wave(BoostParams(), 1, 1, np.full(100, width)).report(rows)
+        assert len(shards.deflate(sums)) <= 100 * (2 * 8 + width / 8) + 16
+
+
+def test_bins_are_written_once_and_then_only_margins(spark, forest, rows, monkeypatch):
+    written, materialize = [], shards.materialize
+    monkeypatch.setattr(boosting, "_WAVES_PER_MARGIN_UPDATE", 1)
+    monkeypatch.setattr(shards, "materialize", lambda table: written.append(table.columns) or materialize(table))
+    assert np.array_equal(fit_forest(feature_table(spark, *rows), SAMPLED).nodes, forest.nodes)
+    assert len(written) > 2 and [columns for columns in written if "bins" in columns] == written[:1]
+
+
+def test_a_fit_survives_the_loss_of_every_cached_block(spark, forest, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_WAVES_PER_MARGIN_UPDATE", 1)
     fit = grow_forests(BinnedRows.of(feature_table(spark, *rows)), [replace(SAMPLED, trees=4), SAMPLED])
     next(fit)
     spark.catalog.clearCache()

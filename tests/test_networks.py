@@ -80,6 +80,16 @@ def test_training_learns_and_never_sees_the_holdouts(spark):
     assert np.array_equal(again.parameters, fitted[1].parameters)
 
 
+def test_many_shards_learn_and_give_the_same_weights_on_any_number_of_cores(spark, monkeypatch):
+    x, labels = learnable_rows(7000)
+    table, wanted, fitted = feature_table(spark, x[:6000], labels[:6000]), [NetworkParams(batch_size=5)], []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fitted += fit_networks(table, wanted, epochs=5, shard_rows=500)
+    assert np.array_equal(fitted[0].parameters, fitted[1].parameters)
+    assert pairwise_auc(labels[6000:], fitted[0].log_odds(x[6000:])) > 0.7
+
+
 def test_a_saved_network_keeps_its_weights_and_feature_order(spark, network, tmp_path):
     save_networks(spark, {"net": network}, str(tmp_path))
     reloaded = load_networks(spark, str(tmp_path))["net"]
