@@ -11,11 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from panelrisk import session
 from panelrisk.plans import (
     deliveries,
     end_to_end,
     explanations,
     features,
+    handover,
     panel,
     policy,
     profiles,
@@ -25,13 +27,23 @@ from panelrisk.plans import (
     training,
     trials,
 )
-from panelrisk.session import AS_OF_SETTING, CUTOFF_SETTING, build_session
 from panelrisk.sources.artifacts import store_table
 from panelrisk.sources.workspace import output_folder
 from panelrisk.streaming import scores, statements
 
 DATA_DIR_VARIABLE = "PANELRISK_DATA_DIR"
 
+# The options that reach a job as settings of its session.
+SESSION_OPTIONS = {
+    "as_of": session.AS_OF_SETTING,
+    "cutoff": session.CUTOFF_SETTING,
+    "columns": session.COLUMNS_SETTING,
+    "categoricals": session.CATEGORICALS_SETTING,
+    "balance": session.BALANCE_SETTING,
+    "spend": session.SPEND_SETTING,
+    "model_dir": session.MODEL_DIR_SETTING,
+}
+
 JOB_MODULES = (
     end_to_end,
     deliveries,
@@ -40,6 +52,7 @@ JOB_MODULES = (
     splits,
     profiles,
     training,
+    handover,
     trials,
     saved_models,
     explanations,
@@ -81,6 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--out-dir", help="the output folder; give the same one again to resume (default: a new one)")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the day on which the trailing windows end")
     parser.add_argument("--cutoff", type=date.fromisoformat, help="the day of the last statements to use")
+    parser.add_argument("--columns", help="the columns of delivered statements, in order and separated by commas")
+    parser.add_argument("--categoricals", help="the columns that hold categories, separated by commas")
+    parser.add_argument("--balance", help="the column of the balance that revenue is based on")
+    parser.add_argument("--spend", help="the column of the spend that revenue is based on")
+    parser.add_argument("--model-dir", help="the folder of the model to use, or to save for a handover")
+    parser.add_argument("--customer", help="the customer whose waterfall is wanted")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     return parser
 
@@ -91,11 +110,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelrisk").setLevel(logging.INFO)
 
-    spark, job = build_session(), jobs()[options.job]
-    for setting, day in ((AS_OF_SETTING, options.as_of), (CUTOFF_SETTING, options.cutoff)):
-        if day:
-            spark.conf.set(setting, day.isoformat())
-    folder = output_folder(spark, options.job, options.out_dir)
-    stores_more = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, out_dir=folder) if stores_more else job(spark, options.data_dir)
+    spark, job, given = session.build_session(), jobs()[options.job], vars(options)
+    for option, setting in SESSION_OPTIONS.items():
+        if given[option] is not None:
+            spark.conf.set(setting, str(given[option]))
+    folder = given["out_dir"] = output_folder(spark, options.job, options.out_dir)
+    taken = inspect.signature(job).parameters.keys() & {"out_dir", "model_dir", "customer"}
+    result = job(spark, options.data_dir, **{name: given[name] for name in taken})
     store_table(result, f"{folder}/results/{options.job}").show(options.show)

@@ -15,14 +15,22 @@ from pyspark.sql import functions as F
 
 from panelrisk.models.forest import LEAF, NODE, Forest
 from panelrisk.models.network import ACTIVATIONS, Network
+from panelrisk.session import MODEL_DIR_SETTING
 from panelrisk.sources.artifacts import manifest_path, read_manifest, write_manifest
 from panelrisk.sources.tables import SCHEMAS, collect_at_most, local_table, read_table, table_path
 from panelrisk.sources.workspace import is_finished, replacing
 
 SCORING_MODEL = "final"
 
-MAX_NODES = 1_000_000
-MAX_UNITS = 10_000
+
+def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where jobs find saved models: in the folder that the session names, or else beside the data."""
+    return spark.conf.get(MODEL_DIR_SETTING, None) or data_dir
+
+
+def scoring_model(spark: SparkSession, data_dir: str) -> Forest:
+    """The tree model that jobs score and explain with."""
+    return load_forest(spark, model_folder(spark, data_dir))
 
 
 def _manifest(spark: SparkSession, folder: str) -> dict:
@@ -33,7 +41,7 @@ def load_forest(spark: SparkSession, folder: str, name: str = SCORING_MODEL) ->
     """Read a tree model. Without a manifest, its features are those that it splits on."""
     tables = [read_table(spark, folder, table) for table in ("tree_splits", "tree_leaves")]
     stored = tables[0].unionByName(tables[1], allowMissingColumns=True).where(F.col("model_name") == name)
-    rows = {row[0]: row.asDict() for row in collect_at_most(stored, MAX_NODES, f"nodes in the model {name!r}")}
+    rows = {row[0]: row.asDict() for row in collect_at_most(stored, "maxNodes", f"nodes in the model {name!r}")}
     if not rows:
         raise ValueError(f"there is no tree model {name!r} in {folder}")
 
@@ -91,7 +99,7 @@ def save_forest(spark: SparkSession, forest: Forest, folder: str, name: str = SC
 def load_networks(spark: SparkSession, folder: str, features: Sequence[str] = ()) -> dict[str, Network]:
     """Read every network of a folder, by name. ``features`` is the input order if no manifest gives one."""
     features = tuple(_manifest(spark, folder).get("features", features))
-    units = collect_at_most(read_table(spark, folder, "network_units"), MAX_UNITS, "network units")
+    units = collect_at_most(read_table(spark, folder, "network_units"), "maxUnits", "network units")
     units.sort(key=lambda unit: (unit.model_name, unit.layer_no, unit.unit_no))
 
     networks = {}

@@ -17,9 +17,6 @@ from panelrisk.sources.artifacts import read_manifest, write_manifest
 from panelrisk.sources.tables import collect_at_most
 from panelrisk.spec import KEY, LABEL, PanelSpec
 
-# Every level becomes eight features, so a column with more levels than this is no categorical.
-MAX_LEVELS = 20_000
-
 
 def level_text(level: str | float) -> str:
     """A level as it stands in feature names: text unchanged, the code 6 as ``6_0``."""
@@ -66,7 +63,7 @@ class Vocabulary:
     def fit(cls, statements: DataFrame, spec: PanelSpec) -> Vocabulary:
         """Learn the levels of all categoricals in one scan."""
         levels = {name: [] for name in spec.categoricals}
-        for row in collect_at_most(_levels(statements, spec).distinct(), MAX_LEVELS, "category levels"):
+        for row in collect_at_most(_levels(statements, spec).distinct(), "maxLevels", "category levels"):
             levels[spec.categoricals[row.slot]].append(row.code if row.text is None else row.text)
         return cls({name: sorted(found) for name, found in levels.items()})
 

@@ -6,6 +6,7 @@ So features travel as an array beside their names, and become columns or rows on
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -53,6 +54,12 @@ class FeatureTable:
         """The columns beside the features, such as key, split and label."""
         return [name for name in self.rows.columns if name != FEATURES]
 
+    def fingerprint(self) -> str:
+        """A digest of the names and all rows, whatever their order."""
+        row_hash = F.xxhash64(*[F.col(name).cast("string") for name in sorted(self.rows.columns)])
+        totals = self.rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+        return hashlib.sha256(repr((self.names, *totals)).encode()).hexdigest()
+
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> FeatureTable:
         """Transform the rows in a way that leaves the feature array's layout alone."""
         return FeatureTable(step(self.rows), self.names)
@@ -94,11 +101,16 @@ class FeatureTable:
         return FeatureTable(self.rows, tuple(new_names.get(name, name) for name in self.names))
 
     def join(self, block: FeatureTable, how: Literal["left", "inner"] = "left") -> FeatureTable:
-        """Append another table's features by customer. In a left join, those it lacks get missing values."""
+        """Append another table's features by customer, and count the blocks that have each in ``blocks_found``.
+
+        In a left join, customers whom the block lacks get missing values.
+        """
         if shared := set(self.names) & set(block.names):
             raise ValueError(f"both tables have the features {sorted(shared)}")
         appended = F.coalesce("_block", F.array_repeat(F.lit(None), len(block.names)))
         rows = self.rows.join(block.rows.selectExpr(KEY, f"{FEATURES} AS _block"), KEY, how)
+        found = F.col("blocks_found") if "blocks_found" in rows.columns else F.lit(0)
+        rows = rows.withColumn("blocks_found", found + F.isnotnull("_block").cast("int"))
         rows = rows.withColumn(FEATURES, F.concat(FEATURES, appended)).drop("_block")
         return FeatureTable(rows, self.names + block.names)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ from panelrisk.operators.statistics import (
     window_flag,
     with_window_flags,
 )
+from panelrisk.sources.workspace import materialize
 from panelrisk.spec import DATE, KEY, LABEL, PanelSpec
 
 RECENCY = f"{DATE}_days_since_last_statement"
@@ -55,7 +57,7 @@ def _measure_feature_names(spec: PanelSpec) -> list[str]:
 def _summarised_series(
     statements: DataFrame, spec: PanelSpec, values: Sequence[str], marks: Sequence[Column] = ()
 ) -> DataFrame:
-    """Summarise numbered series for each active customer, with one shuffle and no join.
+    """Summarise numbered series for each customer, with one shuffle and no join.
 
     Every statement adds each of the SQL expressions ``values`` to the series of that position, and a row to
     each further series whose number is among its ``marks``. The array ``series`` of the result is ordered by that
@@ -78,8 +80,11 @@ def _summarised_series(
             .agg(F.expr("sort_array(collect_list(struct(slot, stats, rows))) AS series"))
         )
 
-    summarised = per_customer(up_to_cutoff(statements, spec.cutoff), aggregate)
-    return summarised.where(f"series[0].rows[{spec.horizons.index(spec.active_months)}] > 0")
+    return per_customer(up_to_cutoff(statements, spec.cutoff), aggregate)
+
+
+def _seen_in(spec: PanelSpec, months: int) -> Column:
+    return F.expr(f"series[0].rows[{spec.horizons.index(months)}] > 0")
 
 
 def _measure_block(spec: PanelSpec) -> Column:
@@ -101,10 +106,39 @@ def _response_block(spec: PanelSpec, first_slot: int, dummies: int) -> Column:
 def measure_matrix(statements: DataFrame, spec: PanelSpec) -> FeatureTable:
     """The lifetime and trailing features of every measure, one row per active customer."""
     series = _summarised_series(statements, spec, [quoted(name) for name in spec.measures])
-    rows = series.select(KEY, _measure_block(spec).alias(FEATURES))
+    rows = series.where(_seen_in(spec, spec.active_months)).select(KEY, _measure_block(spec).alias(FEATURES))
     return FeatureTable(rows, tuple(_measure_feature_names(spec)))
 
 
+def measure_blocks(statements: DataFrame, spec: PanelSpec) -> dict[int | None, FeatureTable]:
+    """The measures' features by trailing months, each for the customers seen then; None is the lifetime block.
+
+    All blocks are cut from one aggregation.
+    """
+    series = materialize(_summarised_series(statements, spec, [quoted(name) for name in spec.measures]))
+    statistics, blocks = measure_statistics(spec), {}
+    for months in (None, *spec.horizons):
+        endings = [ending for ending, (_, own) in statistics.items() if own == months]
+        own_stats = f"stats -> slice(stats, {list(statistics).index(endings[0]) + 1}, {len(endings)})"
+        vector = f"flatten(transform(series.stats, {own_stats})) AS {FEATURES}"
+        rows = (series.where(_seen_in(spec, months)) if months else series).selectExpr(KEY, vector)
+        blocks[months] = FeatureTable(rows, tuple(f"{name}_{ending}" for name in spec.measures for ending in endings))
+    return blocks
+
+
+def narrowed_to(spec: PanelSpec, features: Sequence[str]) -> PanelSpec:
+    """The roles of only those columns that some features are built from."""
+    wanted = set(features)
+    used = {name for name in spec.measures if wanted & {f"{name}_{ending}" for ending in measure_statistics(spec)}}
+    used |= {parts[1] for name in wanted if (parts := _response_parts(spec, name))}
+    *averages, ratio = FAMILY_FEATURES
+    for average in averages:
+        if wanted & {average, ratio}:
+            used |= set(spec.family(average.removesuffix("avg")))
+    roles = "measures", "categoricals", "text_categoricals"
+    return replace(spec, **{role: tuple(name for name in getattr(spec, role) if name in used) for role in roles})
+
+
 def feature_matrix(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabulary) -> FeatureTable:
     """Key, label and every feature of ``feature_names``, one row per active customer.
 
@@ -115,6 +149,7 @@ def feature_matrix(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabular
     values = [*map(quoted, columns), f"datediff(DATE '{spec.as_of}', {DATE})", LABEL_ORDER]
     age_slot, label_slot, first_dummy_slot = len(columns), len(columns) + 1, len(values)
     series = _summarised_series(statements, spec, values, vocabulary.hits(first_dummy_slot))
+    series = series.where(_seen_in(spec, spec.active_months))
 
     def lifetime(slot: int, name: str) -> Column:
         return F.expr(f"series[{slot}].stats[{LIFETIME_STATISTICS.index(name)}]")
@@ -185,10 +220,14 @@ def _named_vector(spec: PanelSpec, names: Sequence[str]) -> Column:
     return F.array(*map(aggregate, names)).cast("array<double>").alias(FEATURES)
 
 
+def _response_parts(spec: PanelSpec, name: str) -> re.Match | None:
+    columns = "|".join(map(re.escape, sorted(spec.categoricals, key=len, reverse=True)))
+    return re.fullmatch(rf"({columns})_(.*)_({'|'.join(RESPONSES)})_(\d+)m", name, re.DOTALL)
+
+
 def _response(spec: PanelSpec, name: str) -> Column:
     """Aggregate: the response feature called ``<column>_<level>_<kind>_<n>m``."""
-    columns = "|".join(map(re.escape, sorted(spec.categoricals, key=len, reverse=True)))
-    parts = re.fullmatch(rf"({columns})_(.*)_({'|'.join(RESPONSES)})_(\d+)m", name, re.DOTALL)
+    parts = _response_parts(spec, name)
     if not parts or int(parts[4]) not in spec.horizons:
         raise ValueError(f"the feature {name!r} cannot be built from this panel")
     column, text, kind, months = parts.groups()

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrisk.functions.columns import quoted
 from panelrisk.functions.dates import days_between, in_trailing_window
 from panelrisk.operators.skew import lookup_side, pooled_accounts
 from panelrisk.spec import DATE, KEY, LABEL, PanelSpec
@@ -78,8 +79,8 @@ def exposure(statements: DataFrame, spec: PanelSpec) -> DataFrame:
         .groupBy(KEY)
         .agg(
             F.count("*").alias("statement_count"),
-            F.avg(spec.spend).alias("s_avg"),
-            F.avg(spec.balance).alias("b_avg"),
+            F.avg(quoted(spec.spend)).alias("s_avg"),
+            F.avg(quoted(spec.balance)).alias("b_avg"),
         )
     )
 

@@ -6,17 +6,19 @@ average balance ``b_avg`` and spend ``s_avg``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.functions.columns import constant_array
+from panelrisk.functions.columns import constant_array, quoted
 from panelrisk.functions.rowwise import row_mean
-from panelrisk.operators.feature_table import FeatureTable
+from panelrisk.operators.feature_table import FEATURES, FeatureTable
 from panelrisk.operators.ordered import running_totals
 from panelrisk.operators.profile import SKETCH_ACCURACY
 from panelrisk.operators.skew import lookup_side
+from panelrisk.sources.tables import collect_at_most
+from panelrisk.sources.workspace import materialize
 from panelrisk.spec import (
     BALANCE_YIELD,
     DATE,
@@ -51,10 +53,13 @@ def strictest_policy(score: str = SCORE, policies: Mapping[str, float] = POLICIE
     return F.coalesce(*accepting, F.lit("declined"))
 
 
+def _revenue_if_paying() -> Column:
+    return 12 * (BALANCE_YIELD * F.col("b_avg") + SPEND_YIELD * F.col("s_avg"))
+
+
 def annual_revenue() -> Column:
     """What a customer brings in a year: nothing unless they are known to pay and both averages exist."""
-    yearly = 12 * (BALANCE_YIELD * F.col("b_avg") + SPEND_YIELD * F.col("s_avg"))
-    return F.coalesce(F.when(F.col(LABEL) == 0, yearly), F.lit(0.0))
+    return F.coalesce(F.when(F.col(LABEL) == 0, _revenue_if_paying()), F.lit(0.0))
 
 
 def default_rate(defaults: Column | str = "defaults", accepted: Column | str = "accepted") -> Column:
@@ -68,6 +73,16 @@ def current_scores(score_log: DataFrame) -> DataFrame:
     return score_log.groupBy("scorecard", KEY).agg(latest).select("scorecard", KEY, "latest.*")
 
 
+def score_block(score_log: DataFrame) -> FeatureTable:
+    """Every logged customer's current scores, as one feature ``score_<scorecard>`` per scorecard."""
+    found = collect_at_most(score_log.select("scorecard").distinct(), "maxColumns", "scorecards")
+    scorecards = sorted(row.scorecard for row in found)
+    by_scorecard = F.map_from_entries(F.collect_list(F.struct("scorecard", SCORE))).alias("scores")
+    vector = F.transform(constant_array(scorecards, "string"), lambda name: F.col("scores")[name]).alias(FEATURES)
+    rows = current_scores(score_log).groupBy(KEY).agg(by_scorecard).select(KEY, vector)
+    return FeatureTable(rows, tuple(f"score_{name}" for name in scorecards))
+
+
 def with_exposure(scores: DataFrame, exposure: DataFrame) -> DataFrame:
     """Make a portfolio by matching on the customer. Those without statements keep their row."""
     return scores.join(exposure.select(KEY, "b_avg", "s_avg"), KEY, "left")
@@ -77,7 +92,7 @@ def exposure_aggregates(spec: PanelSpec) -> list[Column]:
     """Aggregates: ``b_avg`` and ``s_avg``, for a grouping by customer that sees other statements too."""
     in_period = F.col(DATE).between(spec.exposure_start, spec.exposure_end)
     return [
-        F.avg(F.when(in_period, F.col(column))).alias(name)
+        F.avg(F.when(in_period, F.col(quoted(column)))).alias(name)
         for name, column in (("b_avg", spec.balance), ("s_avg", spec.spend))
     ]
 
@@ -113,6 +128,36 @@ def threshold_outcomes(
             figures.append(F.coalesce(F.sum(F.when(taken, revenue)), F.lit(0.0)))
         return F.struct(*[figure.alias(name) for name, figure in zip(OUTCOMES, figures)])
 
+    return _per_threshold(portfolio, by, thresholds, outcome, extras)
+
+
+def expected_outcomes(portfolio: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+    """What each threshold is expected to cost and earn if the scores are right. No label is read.
+
+    Revenue comes from the ``priced`` customers: the accepted ones with both balance and spend.
+    """
+
+    def outcome(threshold: float) -> Column:
+        risk = F.when(is_accepted(threshold), F.col(SCORE))
+        revenue, defaults = (1 - risk) * _revenue_if_paying(), F.coalesce(F.sum(risk), F.lit(0.0))
+        return F.struct(
+            F.count(risk).alias("accepted"),
+            F.count(revenue).alias("priced"),
+            defaults.alias("expected_defaults"),
+            default_rate(defaults, F.count(risk)).alias("expected_default_rate"),
+            F.coalesce(F.sum(revenue), F.lit(0.0)).alias("expected_revenue"),
+        )
+
+    return _per_threshold(portfolio, [], thresholds, outcome)
+
+
+def _per_threshold(
+    portfolio: DataFrame,
+    by: Sequence[str],
+    thresholds: Sequence[float],
+    outcome: Callable[[float], Column],
+    extras: Sequence[Column] = (),
+) -> DataFrame:
     outcomes = F.map_from_arrays(constant_array(thresholds, "double"), F.array(*map(outcome, thresholds)))
     groups = portfolio.groupBy(*by).agg(F.count("*").alias("customers"), *extras, outcomes.alias("outcomes"))
     per_threshold = groups.select("*", F.explode_outer("outcomes").alias("threshold", "outcome"))
@@ -198,7 +243,7 @@ def swap_sets(
     scores: DataFrame, exposure: DataFrame, champion: str = "champion", threshold: float = STANDARD_THRESHOLD
 ) -> DataFrame:
     """Group the customers that a rival scorecard shares with the champion by which of the two accept them."""
-    is_champion = F.col("scorecard") == champion
+    scores, is_champion = materialize(scores), F.col("scorecard") == champion
     incumbent = with_exposure(scores.where(is_champion).select(KEY, SCORE, LABEL), exposure)
     rivals = scores.where(~is_champion).selectExpr(KEY, "scorecard AS rival", f"{SCORE} AS rival_score")
     by_champion, by_rival = is_accepted(threshold), is_accepted(threshold, "rival_score")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.sources.workspace import materialize
@@ -16,6 +16,7 @@ MAX_POOLED_ACCOUNTS = 10_000
 _SAMPLED_ROWS_PER_ACCOUNT = 100
 
 BROADCAST_BYTES = 32 * 2**20
+_SALT = "_salt"
 
 
 def pooled_accounts(statements: DataFrame) -> list:
@@ -59,6 +60,40 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Into how many parts to cut a heavy key: a few for every core."""
+    return 4 * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, heavy: Column) -> DataFrame:
+    """Join with the ``heavy`` keys of ``rows`` cut into parts, each of which meets its own copy of the side's rows."""
+    salts = F.when(heavy, salt_count(rows)).otherwise(1)
+    # Behind a generator, the salt does not become a constraint on every column, which Catalyst tracks at a cost
+    # exponential in their number.
+    rows = rows.withColumn(_SALT, F.explode_outer(F.array(F.pmod(F.hash("*"), salts))))
+    side = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(side, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_by_file(lines: DataFrame, files: DataFrame, key: str) -> DataFrame:
+    """Attach one row per file to its lines, by a measured broadcast or else with every file cut into parts."""
+    files = materialize(files)
+    if fits_broadcast(files):
+        return lines.join(F.broadcast(files), key)
+    return salted_join(lines, files, [key], "inner", F.lit(True))
+
+
+def filter_statements(statements: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The statements that are (``semi``) or are not (``anti``) among ``keys``, whose columns include the customer.
+
+    The keys are broadcast if they are small. Otherwise pooled accounts are cut into parts for the shuffle.
+    """
+    keys = materialize(keys.distinct())
+    if fits_broadcast(keys):
+        return statements.join(F.broadcast(keys), keys.columns, how)
+    return salted_join(statements, keys, keys.columns, how, F.col(KEY).isin(pooled_accounts(statements)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few partitions for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

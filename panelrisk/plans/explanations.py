@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelrisk.functions.dates import month_ends
 from panelrisk.models import explain
-from panelrisk.models.store import load_forest
+from panelrisk.models.store import scoring_model
 from panelrisk.operators.feature_table import FeatureTable
+from panelrisk.operators.features import feature_history
 from panelrisk.operators.skew import spread
 from panelrisk.plans.inputs import saved_splits
+from panelrisk.plans.saved_models import HISTORY_MONTHS
 from panelrisk.sources.artifacts import store_csv
+from panelrisk.sources.tables import read_panel
 from panelrisk.sources.workspace import materialize, output_folder
-from panelrisk.spec import SPLIT, TEST2, TRAIN
+from panelrisk.spec import KEY, SPLIT, STANDARD_FEATURES, TEST2, TRAIN
 
 
 def _explained(spark: SparkSession, data_dir: str, split: str | None = None) -> FeatureTable:
     table = saved_splits(spark, data_dir)
-    return explain.explain((table.split(split) if split else table).apply(spread), load_forest(spark, data_dir))
+    return explain.explain((table.split(split) if split else table).apply(spread), scoring_model(spark, data_dir))
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +36,13 @@ def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate that ranking over all customers to within 5%, explaining only as many as that takes."""
-    return explain.sampled_ranking(saved_splits(spark, data_dir), load_forest(spark, data_dir))
+    return explain.sampled_ranking(saved_splits(spark, data_dir), scoring_model(spark, data_dir))
 
 
 def top_feature_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the raw values of the five features that move the train scores most, and write it as CSV."""
     folder = output_folder(spark, "top_feature_report", out_dir)
-    report = explain.top_feature_profile(saved_splits(spark, data_dir).split(TRAIN), load_forest(spark, data_dir))
+    report = explain.top_feature_profile(saved_splits(spark, data_dir).split(TRAIN), scoring_model(spark, data_dir))
     return store_csv(report, f"{folder}/top_features")
 
 
@@ -46,11 +51,26 @@ def holdout_beeswarm(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.beeswarm(_explained(spark, data_dir, TEST2).apply(materialize))
 
 
-def holdout_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the ten bars of a waterfall plot for every test2 customer."""
-    return explain.waterfall(_explained(spark, data_dir, TEST2))
+def holdout_waterfall(spark: SparkSession, data_dir: str, customer: str | None = None) -> DataFrame:
+    """Give the ten bars of a waterfall plot for every test2 customer, or for one ``customer`` of any split."""
+    if customer is None:
+        return explain.waterfall(_explained(spark, data_dir, TEST2))
+    chosen = saved_splits(spark, data_dir).where(F.col(KEY) == customer)
+    return explain.waterfall(explain.explain(chosen, scoring_model(spark, data_dir)))
+
+
+def attribution_drift(spark: SparkSession, data_dir: str, months: int = HISTORY_MONTHS) -> DataFrame:
+    """Compare each feature's mean attribution between month ends, to say why the book's scores moved.
+
+    A model within ``STANDARD_FEATURES`` is reported on all of them, those that it never uses with 0.
+    """
+    statements, spec = read_panel(spark, data_dir)
+    forest = scoring_model(spark, data_dir)
+    features = STANDARD_FEATURES if set(forest.features) <= set(STANDARD_FEATURES) else forest.features
+    history = feature_history(statements, spec, features, month_ends(spec.as_of, months))
+    return explain.monthly_attributions(explain.explain(history, forest))
 
 
 def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every declined customer up to five features that raised their score most."""
-    return explain.decline_reasons(saved_splits(spark, data_dir).apply(spread), load_forest(spark, data_dir))
+    return explain.decline_reasons(saved_splits(spark, data_dir).apply(spread), scoring_model(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from panelrisk.plans.inputs_sql import (
     CODES,
+    CURRENT_SCORES,
     HORIZONS,
     LIFETIME_COLUMNS,
     MEASURES,
@@ -97,3 +98,35 @@ WHERE customer_id IS NOT NULL
 GROUP BY customer_id, as_of, months
 QUALIFY min(months) OVER (PARTITION BY customer_id, as_of) = 3
 """
+
+FEATURE_BLOCK_JOIN = f"""
+WITH {PANEL}, {CURRENT_SCORES},
+cells AS MATERIALIZED ({long_form(used(), "customer_id, s_2", MEASURES, "measure")}),
+windowed AS (
+    SELECT customer_id, measure, months,
+           s_2 > DATE '2018-03-31' - to_months(months) AND s_2 <= DATE '2018-03-31' AS seen,
+           CASE WHEN seen THEN x END AS y
+    FROM (SELECT *, unnest({list(HORIZONS)}) AS months FROM cells)
+),
+base AS (
+    SELECT customer_id,
+           CAST(count(DISTINCT months) FILTER (seen) + (customer_id IN (SELECT customer_id FROM latest))::INT AS INT)
+               AS blocks_found
+    FROM windowed GROUP BY customer_id
+),
+features AS (
+    SELECT customer_id, measure || '_' || unnest(['mean', 'sum', 'min', 'max', 'std']) AS feature,
+           unnest([avg(x), coalesce(sum(x), 0), min(x), max(x), stddev_samp(x)]) AS feature_value
+    FROM cells GROUP BY customer_id, measure
+    UNION ALL
+    SELECT customer_id, measure || '_' || unnest(['mean', 'min', 'max', 'std']) || '_' || months || 'm',
+           unnest([avg(y), min(y), max(y), stddev_samp(y)])
+    FROM windowed GROUP BY customer_id, measure, months
+    UNION ALL
+    SELECT customer_id, 'score_' || scorecard, y_hat
+    FROM (SELECT customer_id, unnest((SELECT list(DISTINCT scorecard) FROM latest)) AS scorecard FROM base)
+    LEFT JOIN latest USING (customer_id, scorecard)
+)
+SELECT unnest(if(blocks_found = 5, ['left', 'inner'], ['left'])) AS join_kind, *
+FROM features JOIN base USING (customer_id)
+"""

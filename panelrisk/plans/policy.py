@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk.models.scoring import score
-from panelrisk.models.store import load_forest
+from panelrisk.models.store import scoring_model
 from panelrisk.operators import policy
 from panelrisk.operators.features import named_features
 from panelrisk.operators.panel import exposure
 from panelrisk.plans.inputs import logged_portfolio, saved_splits
 from panelrisk.plans.saved_models import monthly_pd_history
+from panelrisk.session import panel_settings
 from panelrisk.sources.artifacts import store_table
 from panelrisk.sources.tables import read_panel, read_table
 from panelrisk.sources.workspace import output_folder
-from panelrisk.spec import KEY, LABEL, SCORE, SPLIT, THRESHOLDS, PanelSpec
+from panelrisk.spec import KEY, LABEL, SCORE, SPLIT, THRESHOLDS
 
 
 def acceptance_strategy(
@@ -29,18 +30,30 @@ def acceptance_strategy(
     """
     folder = output_folder(spark, "acceptance_strategy", out_dir)
     statements, spec = read_panel(spark, data_dir)
-    forest = load_forest(spark, data_dir)
+    forest = scoring_model(spark, data_dir)
     customers = named_features(statements, spec, forest.features, policy.exposure_aggregates(spec))
     portfolio = score(customers, forest).rows.select(KEY, LABEL, SCORE, "b_avg", "s_avg")
     return policy.threshold_outcomes(store_table(portfolio, f"{folder}/portfolio"), [], thresholds)
 
 
+def expected_value_strategy(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
+    """Price the thresholds before outcomes are known, weighting revenue by each customer's chance of paying."""
+    statements, spec = read_panel(spark, data_dir)
+    forest = scoring_model(spark, data_dir)
+    unlabelled = statements.withColumn(LABEL, F.lit(None).cast("int"))
+    customers = named_features(unlabelled, spec, forest.features, policy.exposure_aggregates(spec))
+    return policy.expected_outcomes(score(customers, forest).rows, thresholds)
+
+
 def saved_split_strategy(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:
     """Evaluate the thresholds on the saved splits, taking balance and spend from their own features."""
-    scored = score(saved_splits(spark, data_dir), load_forest(spark, data_dir))
-    portfolio = policy.with_feature_exposure(scored, PanelSpec.balance, PanelSpec.spend)
+    scored = score(saved_splits(spark, data_dir), scoring_model(spark, data_dir))
+    roles = panel_settings(spark)
+    portfolio = policy.with_feature_exposure(scored, roles["balance"], roles["spend"])
     return policy.threshold_outcomes(portfolio, [SPLIT], thresholds)
 
 

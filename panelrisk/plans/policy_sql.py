@@ -41,6 +41,21 @@ portfolio AS (
 )
 {_strategy("threshold")}"""
 
+EXPECTED_VALUE_STRATEGY = f"""
+WITH RECURSIVE {PANEL}, {EXPOSURE}, {PATHS},
+portfolio AS (
+    SELECT y_hat, (1 - y_hat) * 12 * (0.02 * b_avg + 0.001 * s_avg) AS revenue
+    FROM {tree_scores(feature_rows("panel"))} LEFT JOIN exposure USING (customer_id)
+)
+SELECT threshold, count(*) AS customers, count(*) FILTER (y_hat < threshold) AS accepted,
+       count(revenue) FILTER (y_hat < threshold) AS priced,
+       coalesce(sum(y_hat) FILTER (y_hat < threshold), 0) AS expected_defaults,
+       coalesce(expected_defaults / nullif(accepted, 0), 0) AS expected_default_rate,
+       coalesce(sum(revenue) FILTER (y_hat < threshold), 0) AS expected_revenue
+FROM (SELECT *, unnest(CAST([0.6, 0.65, 0.93] AS DOUBLE[])) AS threshold FROM portfolio)
+GROUP BY threshold
+"""
+
 SAVED_SPLIT_STRATEGY = f"""
 WITH RECURSIVE {SAVED}, {PATHS},
 portfolio AS (

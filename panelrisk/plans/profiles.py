@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary, level_outcomes, response_rates
 from panelrisk.operators.features import feature_matrix
 from panelrisk.operators.profile import describe, holdout_shift, sketch_cohorts, sketch_percentiles
@@ -92,3 +93,9 @@ def feature_matrix_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return name_slots(screen, matrix.names, "feature")
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every pair of features of the full matrix, to show which of them repeat each other."""
+    statements, spec = read_panel(spark, data_dir)
+    return pairwise_correlations(feature_matrix(statements, spec, Vocabulary.fit(statements, spec)).apply(materialize))

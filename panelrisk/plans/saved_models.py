@@ -9,7 +9,7 @@ from panelrisk.functions.columns import constant_array
 from panelrisk.functions.dates import month_ends
 from panelrisk.models.params import SELECTION_MODELS
 from panelrisk.models.scoring import score, score_each, staged_margins
-from panelrisk.models.store import SCORING_MODEL, load_forest, load_networks
+from panelrisk.models.store import SCORING_MODEL, load_networks, model_folder, scoring_model
 from panelrisk.models.upkeep import node_traffic
 from panelrisk.operators.features import feature_history
 from panelrisk.operators.importance import mean_gains, rank_features, select_features
@@ -29,7 +29,7 @@ TREES_PER_STAGE = 10
 def pd_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the saved customers with the saved tree model, and publish features and scores as CSV."""
     folder = output_folder(spark, "pd_batch_scoring", out_dir)
-    scored = score(saved_splits(spark, data_dir), load_forest(spark, data_dir)).apply(materialize)
+    scored = score(saved_splits(spark, data_dir), scoring_model(spark, data_dir)).apply(materialize)
     write_csv(scored.to_columns().drop(SPLIT, LABEL, "margin"), f"{folder}/scored_features")
     return scored.rows.select(KEY, SPLIT, LABEL, "margin", SCORE)
 
@@ -37,13 +37,13 @@ def pd_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the saved customers with every saved network."""
     table = saved_splits(spark, data_dir)
-    return score_each(table, load_networks(spark, data_dir, table.names), "model_name").drop(LABEL)
+    return score_each(table, load_networks(spark, model_folder(spark, data_dir), table.names), "model_name").drop(LABEL)
 
 
 def monthly_pd_history(spark: SparkSession, data_dir: str, months: int = HISTORY_MONTHS) -> DataFrame:
     """Score the book as it stood at each recent month end, beside each customer's score a month before."""
     statements, spec = read_panel(spark, data_dir)
-    forest = load_forest(spark, data_dir)
+    forest = scoring_model(spark, data_dir)
     history = score(feature_history(statements, spec, forest.features, month_ends(spec.as_of, months)), forest)
     month_before = Window.partitionBy(KEY).orderBy(F.year("as_of") * 12 + F.month("as_of")).rangeBetween(-1, -1)
     previous = F.max(SCORE).over(month_before).alias(f"previous_{SCORE}")
@@ -53,8 +53,9 @@ def monthly_pd_history(spark: SparkSession, data_dir: str, months: int = HISTORY
 def tree_vs_network_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the saved tree model with the saved networks by AUC and log loss in every split."""
     table = saved_splits(spark, data_dir).labelled()
-    models = {("boosted", SCORING_MODEL): load_forest(spark, data_dir)}
-    models |= {("network", name): network for name, network in load_networks(spark, data_dir, table.names).items()}
+    models = {("boosted", SCORING_MODEL): scoring_model(spark, data_dir)}
+    networks = load_networks(spark, model_folder(spark, data_dir), table.names)
+    models |= {("network", name): network for name, network in networks.items()}
     scored = materialize(score_each(table, dict(enumerate(models.values())), "model").drop(KEY))
 
     by = ["model", SPLIT]
@@ -65,7 +66,7 @@ def tree_vs_network_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the saved model's AUC as its trees are added, ten at a time."""
-    forest = load_forest(spark, data_dir)
+    forest = scoring_model(spark, data_dir)
     last = int(forest.nodes["tree_no"].max())
     tree_counts = [*range(TREES_PER_STAGE, last, TREES_PER_STAGE), last]
     margins = staged_margins(saved_splits(spark, data_dir).labelled(), forest, tree_counts)
@@ -80,7 +81,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers and defaults at every node of the saved model, against its training cover."""
-    return node_traffic(saved_splits(spark, data_dir), load_forest(spark, data_dir))
+    return node_traffic(saved_splits(spark, data_dir), scoring_model(spark, data_dir))
 
 
 def gain_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.operators.calibration import corrected_score, fit_calibration
-from panelrisk.operators.metrics import bounded_auc, deciles, log_loss, roc_auc, roc_curve
+from panelrisk.operators.metrics import auc_differences, bounded_auc, deciles, log_loss, roc_auc, roc_curve
+from panelrisk.operators.policy import current_scores
 from panelrisk.operators.skew import lookup_side
 from panelrisk.sources.tables import read_table
 from panelrisk.spec import LABEL, SCORE, SPLIT
@@ -22,6 +23,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounded_auc(read_table(spark, data_dir, "score_log"), ["scorecard", SPLIT])
 
 
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each rival scorecard's AUC differs from the champion's by more than chance."""
+    return auc_differences(current_scores(read_table(spark, data_dir, "score_log")))
+
+
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of the ROC curve of every scorecard in every split."""
     return roc_curve(read_table(spark, data_dir, "score_log"), ["scorecard", SPLIT])

@@ -1,6 +1,6 @@
 """The results of the exact scorecard jobs, stated in DuckDB SQL."""
 
-from panelrisk.plans.inputs_sql import SCORES, auc
+from panelrisk.plans.inputs_sql import CURRENT_SCORES, SCORES, auc
 
 ROC_AUC_BY_SPLIT = f"WITH {SCORES} SELECT * FROM {auc('scores', 'scorecard, split_name')}"
 
@@ -29,3 +29,26 @@ FROM (
 )
 GROUP BY ALL
 """
+
+AUC_DIFFERENCE_TEST = f"""
+WITH {CURRENT_SCORES},
+paired AS (
+    SELECT customer_id, r.scorecard AS rival, c.split_name, c.target, c.y_hat AS held, r.y_hat AS offered
+    FROM latest c JOIN latest r USING (customer_id)
+    WHERE c.scorecard = 'champion' AND r.scorecard <> 'champion' AND c.target + c.y_hat + r.y_hat IS NOT NULL
+),
+placed AS (
+    SELECT a.rival, a.split_name, a.customer_id, a.target,
+           avg(1 + sign(a.held - b.held) * (a.target - b.target)) / 2 AS held,
+           avg(1 + sign(a.offered - b.offered) * (a.target - b.target)) / 2 AS offered
+    FROM paired a LEFT JOIN paired b ON a.rival = b.rival AND a.split_name = b.split_name AND a.target = 1 - b.target
+    GROUP BY 1, 2, 3, 4
+)
+SELECT rival, split_name, count(*) FILTER (target = 1) AS positives, count(*) FILTER (target = 0) AS negatives,
+       avg(held) FILTER (target = 1) AS auc_champion, avg(offered) FILTER (target = 1) AS auc_rival,
+       sqrt(var_samp(offered - held) FILTER (target = 1) / positives
+            + var_samp(offered - held) FILTER (target = 0) / negatives) AS std_error,
+       CASE WHEN std_error > 1e-9 THEN (auc_rival - auc_champion) / std_error END AS z_score
+FROM placed
+GROUP BY rival, split_name
+"""

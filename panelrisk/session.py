@@ -1,4 +1,4 @@
-"""A Spark session that suits these jobs, and the dates that any session can set for them."""
+"""A Spark session that suits these jobs, and the dates, column roles and limits that any session can set."""
 
 from __future__ import annotations
 
@@ -12,14 +12,31 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from panelrisk.functions.dates import month_ends
-from panelrisk.spec import PanelSpec
+from panelrisk.spec import CATEGORICALS, PanelSpec
 
 Result = TypeVar("Result")
 
 AS_OF_SETTING = "spark.panelrisk.asOf"
 CUTOFF_SETTING = "spark.panelrisk.cutoff"
+COLUMNS_SETTING = "spark.panelrisk.columns"
+CATEGORICALS_SETTING = "spark.panelrisk.categoricals"
+BALANCE_SETTING = "spark.panelrisk.balance"
+SPEND_SETTING = "spark.panelrisk.spend"
+MODEL_DIR_SETTING = "spark.panelrisk.modelDir"
 EXPOSURE_MONTHS = 6
 
+# Defaults of the settings ``spark.panelrisk.<name>``. They guard what is collected or sent to every task: a job
+# that would pass one fails, and never cuts its result.
+LIMITS = {
+    # Every level of a categorical becomes eight features.
+    "maxLevels": 20_000,
+    "maxColumns": 10_000,
+    "maxNodes": 1_000_000,
+    "maxUnits": 10_000,
+    # Explaining a leaf takes a table of 2**depth entries.
+    "maxExplainedDepth": 10,
+}
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -45,12 +62,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def panel_spec(spark: SparkSession, schema: StructType, **settings) -> PanelSpec:
-    """The roles of a panel's columns, with the session's dates unless ``settings`` say otherwise."""
-    return PanelSpec.of(schema, **(session_dates(spark) | settings))
+    """The roles of a panel's columns, as the session sets them unless ``settings`` say otherwise."""
+    return PanelSpec.of(schema, **(panel_settings(spark) | settings))
+
+
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value of one of the ``LIMITS``."""
+    return int(spark.conf.get(f"spark.panelrisk.{name}", None) or LIMITS[name])
+
+
+def panel_settings(spark: SparkSession) -> dict[str, object]:
+    """The categoricals, balance, spend and dates that hold in the session."""
+    named = spark.conf.get(CATEGORICALS_SETTING, ",".join(CATEGORICALS))
+    return session_dates(spark) | {
+        "categoricals": tuple(filter(None, named.split(","))),
+        "balance": spark.conf.get(BALANCE_SETTING, PanelSpec.balance),
+        "spend": spark.conf.get(SPEND_SETTING, PanelSpec.spend),
+    }
 
 
 def session_dates(spark: SparkSession) -> dict[str, date]:
-    """The fields of ``PanelSpec`` that the session sets.
+    """The dates of ``PanelSpec`` that the session sets.
 
     An as-of date is also the cutoff, unless one is given, and ends an exposure period of six calendar months.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelrisk.functions.columns import quoted
 from panelrisk.sources.workspace import replacing
 
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -50,7 +51,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a Parquet output with the columns, types and column order of ``rows``."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:

@@ -10,25 +10,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from panelrisk.functions.missing import normalize_missing
-from panelrisk.session import panel_spec
+from panelrisk.session import COLUMNS_SETTING, limit, panel_settings, panel_spec
 from panelrisk.spec import CATEGORICALS, DATE, KEY, LABEL, PanelSpec
 
 # The layout of a delivered statement: payment, balance, spend, delinquency and risk measures, then codes.
 _MEASURES = "p_1 p_2 b_1 b_2 b_3 b_4 b_15 s_1 s_3 s_4 s_18 d_1 d_2 d_3 d_4 d_5 r_1 r_2 r_3 r_4".split()
-_TEXT_CATEGORICALS = ("d_63", "d_64")
-
-STATEMENT_SCHEMA = StructType(
-    [
-        StructField(KEY, StringType()),
-        StructField(DATE, DateType()),
-        *[StructField(name, DoubleType()) for name in _MEASURES],
-        *[
-            StructField(name, StringType() if name in _TEXT_CATEGORICALS else DoubleType())
-            for name in CATEGORICALS
-        ],
-        StructField(LABEL, IntegerType()),
-    ]
-)
+_CODED_CATEGORICALS = frozenset(CATEGORICALS) - {"d_63", "d_64"}
+
+
+def statement_schema(columns: Iterable[str], categoricals: Iterable[str] = CATEGORICALS) -> StructType:
+    """The types of statement columns. A categorical is text unless it is one of the standard coded ones."""
+    types = {name: StringType() for name in categoricals if name not in _CODED_CATEGORICALS}
+    types |= {KEY: StringType(), DATE: DateType(), LABEL: IntegerType()}
+    return StructType([StructField(name, types.get(name, DoubleType())) for name in columns])
+
+
+STATEMENT_SCHEMA = statement_schema([KEY, DATE, *_MEASURES, *CATEGORICALS, LABEL])
 
 # Tables of fixed layout. The others, statements and split_features, hold any number of numeric columns.
 SCHEMAS = {
@@ -57,6 +54,12 @@ SCHEMAS = {
 }
 
 
+def declared_schema(spark: SparkSession) -> StructType:
+    """The layout of delivered statements: the columns that the session names, or else the standard ones."""
+    columns = spark.conf.get(COLUMNS_SETTING, ",".join(STATEMENT_SCHEMA.names))
+    return statement_schema(columns.split(","), panel_settings(spark)["categoricals"])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
@@ -81,9 +84,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
-    """Fetch a table that has to be small to make sense, and refuse one that is not."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"more than {limit:,} {what}")
+def collect_at_most(rows: DataFrame, setting: str, what: str) -> list:
+    """Fetch a table that has to be small to make sense, and refuse one beyond the named limit."""
+    most = limit(rows.sparkSession, setting)
+    found = rows.limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"more than {most:,} {what}; spark.panelrisk.{setting} sets this limit")
     return found

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Jobs tell finished outputs by Spark's marker, so they ask for it even where a cluster has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,11 +55,21 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in _matching(spark, f"{parent}/*/_SUCCESS"))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a column by which the output at ``path`` is partitioned."""
+    return [status.getPath().getName().partition("=")[2] for status in _matching(spark, f"{path}/{column}=*")]
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` has completed."""
     return bool(_matching(spark, f"{path}/_SUCCESS"))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it that Spark's readers do not skip."""
+    return any(status.isFile() for status in _matching(spark, path)) or bool(_matching(spark, f"{path}/[^_.]*"))
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier Spark output at ``path``, whole or broken off, but nothing else."""
     spark = rows.sparkSession
@@ -65,4 +77,4 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     if existing and not _matching(spark, f"{path}/{{_SUCCESS,_temporary,part-00000*}}"):
         if existing[0].isFile() or _matching(spark, f"{path}/*"):
             raise FileExistsError(f"{path} holds something other than an earlier output and is left alone")
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").options(**MARK_SUCCESS)

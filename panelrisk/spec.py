@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, fields
 from datetime import date
 
 from pyspark.sql.types import StringType, StructType
@@ -19,6 +20,16 @@ SEED = 42
 # Statement columns that hold category codes, not amounts.
 CATEGORICALS = ("b_30", "b_38", "d_114", "d_116", "d_117", "d_120", "d_126", "d_63", "d_64", "d_66", "d_68")
 
+# The features of the lender's saved splits, which its saved models choose from.
+STANDARD_FEATURES = tuple(
+    """
+    p_1_mean p_1_mean_3m p_1_min_6m b_1_mean_3m b_2_min_3m b_3_max b_15_mean_6m b_15_mean_12m s_3_std_3m
+    s_4_mean_9m s_18_mean_3m s_18_mean_6m d_1_mean_3m d_1_std_12m d_2_mean d_3_max_6m d_4_mean_9m r_1_max_3m
+    r_2_sum s_2_days_since_last_statement d_to_r_ratio b_30_1_0_ever_response_3m b_38_10_0_response_rate_6m
+    d_68_6_0_response_rate_12m
+    """.split()
+)
+
 # Acceptance policies, strictest first: each accepts a probability of default below its threshold.
 POLICIES = {"conservative": 0.6, "standard": 0.65, "aggressive": 0.93}
 THRESHOLDS = tuple(POLICIES.values())
@@ -64,6 +75,17 @@ class PanelSpec:
             **settings,
         )
 
+    def to_json(self) -> dict:
+        """The roles and dates, to be saved with a matrix or a model."""
+        return {name: str(value) if isinstance(value, date) else value for name, value in asdict(self).items()}
+
+    @classmethod
+    def from_json(cls, saved: Mapping) -> PanelSpec:
+        """Undo ``to_json``."""
+        lists = {name: tuple(value) for name, value in saved.items() if isinstance(value, list)}
+        dates = {own.name: date.fromisoformat(saved[own.name]) for own in fields(cls) if isinstance(own.default, date)}
+        return cls(**{**saved, **lists, **dates})
+
     @property
     def active_months(self) -> int:
         """A customer is active if the shortest trailing window holds one of their statements."""

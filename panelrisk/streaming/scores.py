@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import quoted
 from panelrisk.models.scoring import score
-from panelrisk.models.store import load_forest
+from panelrisk.models.store import scoring_model
 from panelrisk.operators.feature_table import FeatureTable
 from panelrisk.operators.panel import exposure
 from panelrisk.operators.policy import current_scores, default_rate, is_accepted, strictest_policy, with_exposure
@@ -31,7 +31,7 @@ def _score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pd_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score arriving customers with the saved model and append the strictest policy that accepts each."""
     path = f"{output_folder(spark, 'stream_pd_decisions', out_dir)}/decisions"
-    forest = load_forest(spark, data_dir)
+    forest = scoring_model(spark, data_dir)
     schema = ", ".join([f"{KEY} string", *[f"{quoted(name)} double" for name in forest.features]])
     customers = FeatureTable.from_columns(read_stream(spark, data_dir, "split_features", schema))
     decisions = score(customers, forest).rows.select(KEY, SCORE, strictest_policy().alias("strictest_policy"))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelrisk.functions.columns import quoted
 from panelrisk.models.scoring import score
-from panelrisk.models.store import load_forest
+from panelrisk.models.store import scoring_model
 from panelrisk.operators.deliveries import accepted_lines, check_lines, data_lines, rejected_lines
 from panelrisk.operators.features import named_features
 from panelrisk.operators.panel import customer_status
@@ -20,18 +21,22 @@ from panelrisk.operators.policy import is_accepted
 from panelrisk.operators.statistics import running_statistics
 from panelrisk.session import panel_spec
 from panelrisk.sources.artifacts import read_like, replace_partitions
-from panelrisk.sources.tables import SCHEMAS, STATEMENT_SCHEMA
-from panelrisk.sources.workspace import output_folder
+from panelrisk.sources.tables import SCHEMAS, declared_schema, table_path
+from panelrisk.sources.workspace import has_files, output_folder
 from panelrisk.spec import DATE, KEY, SCORE, PanelSpec
 from panelrisk.streaming.runtime import drain, keep_current, read_stream
 
 
-def _statement_stream(spark: SparkSession, data_dir: str, schema: StructType) -> tuple[DataFrame, PanelSpec]:
+def _statement_stream(spark: SparkSession, data_dir: str, schema: StructType | None) -> tuple[DataFrame, PanelSpec]:
+    """By default the stream has the columns of the files that are there, or the declared ones before any is."""
+    if schema is None:
+        path = table_path(data_dir, "statements")
+        schema = spark.read.parquet(path).schema if has_files(spark, path) else declared_schema(spark)
     return read_stream(spark, data_dir, "statements", schema), panel_spec(spark, schema)
 
 
 def stream_statement_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Check arriving lines, append the sound ones to a table kept by month, and summarise that table.
 
@@ -40,7 +45,8 @@ def stream_statement_ingest(
     folder = output_folder(spark, "stream_statement_ingest", out_dir)
     path = f"{folder}/ingested_statements"
     lines = read_stream(spark, data_dir, "statement_lines", SCHEMAS["statement_lines"])
-    checked = check_lines(data_lines(lines), schema)
+    schema = schema or declared_schema(spark)
+    checked, spec = check_lines(data_lines(lines), schema), panel_spec(spark, schema)
 
     def by_month(batch: DataFrame) -> DataFrame:
         return accepted_lines(batch).withColumn("month_start", F.trunc(DATE, "month"))
@@ -62,14 +68,14 @@ def stream_statement_ingest(
         .agg(
             F.count("*").alias("statement_count"),
             F.count_distinct(KEY).alias("customers"),
-            F.expr(f"coalesce(sum({PanelSpec.balance}), 0) AS balance_sum"),
-            F.expr(f"coalesce(sum({PanelSpec.spend}), 0) AS spend_sum"),
+            F.expr(f"coalesce(sum({quoted(spec.balance)}), 0) AS balance_sum"),
+            F.expr(f"coalesce(sum({quoted(spec.spend)}), 0) AS spend_sum"),
         )
     )
 
 
 def stream_customer_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Keep every customer's lifetime statistics and trailing means current."""
     folder = output_folder(spark, "stream_customer_features", out_dir)
@@ -78,7 +84,7 @@ def stream_customer_features(
 
 
 def stream_customer_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Keep every customer's label, recency and cohort current, whatever order the statements come in."""
     folder = output_folder(spark, "stream_customer_status", out_dir)
@@ -87,11 +93,11 @@ def stream_customer_status(
 
 
 def stream_statement_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType = STATEMENT_SCHEMA
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Keep every active customer's probability of default and decision current."""
     folder = output_folder(spark, "stream_statement_scoring", out_dir)
-    forest = load_forest(spark, data_dir)
+    forest = scoring_model(spark, data_dir)
     statements, spec = _statement_stream(spark, data_dir, schema)
     customers = named_features(statements, spec, forest.features, [F.count("*").alias("statement_count")])
     scores = score(customers, forest).rows.select(KEY, "statement_count", SCORE, is_accepted().alias("accepted"))

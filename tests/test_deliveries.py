@@ -9,18 +9,22 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import NumberFormatException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelrisk.operators.deliveries import check_lines
+from panelrisk.operators.deliveries import FAULTS, audit_files, check_lines
+from panelrisk.operators.skew import filter_statements
 from panelrisk.operators.statistics import lifetime_statistics
 from panelrisk.plans import deliveries
 from panelrisk.plans.deliveries_sql import ACCEPTED, STATEMENT_DELIVERY_MERGE
+from panelrisk.sources.artifacts import read_manifest, write_csv
 from panelrisk.sources.statement_files import read_extract
-from panelrisk.sources.tables import STATEMENT_SCHEMA
+from panelrisk.sources.tables import SCHEMAS, STATEMENT_SCHEMA, local_table
 from panelrisk.sources.upserts import UpsertTable
 from panelrisk.spec import PanelSpec
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, physical_plan, run_sql
 from tests.odd_tables import HEADER, csv_line, odd_tables, write_tables
+from tests.settings import plans_for_large_data, session_settings
 
 SOUND = {"customer_id": "k", "s_2": "2018-03-01", "b_15": "0.5", "target": "1"}
 
@@ -65,6 +69,51 @@ def test_files_load_alike_however_they_are_quoted_or_ended(spark, tmp_path):
         assert quarantine == [("a+b c%.csv", "#short", "field_count"), ("a+b c%.csv", HEADER, "bad_date")]
 
 
+def test_no_line_is_lost_and_load_and_audit_agree(spark, tmp_path):
+    texts = [HEADER, *[line(), " ", "\t\t", "", HEADER, line(p_1="x"), line(target="2"), line(customer_id="")] * 40]
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text("\ufeff" + "\n".join(texts), "utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}), plans_for_large_data(spark):
+        loaded = deliveries.statement_csv_load(spark, str(tmp_path / "files"), tmp_path / "out").count()
+    faults = dict(spark.read.parquet(f"{tmp_path}/out/quarantine").groupBy("fault").count().collect())
+    assert faults == dict.fromkeys(FAULTS, 40) | {"field_count": 80} and loaded == 40
+
+    numbered = local_table(spark, [("a.csv", *own) for own in enumerate(texts, 1)], SCHEMAS["statement_lines"])
+    audit = audit_files(numbered, STATEMENT_SCHEMA, date(2018, 2, 28)).first()
+    assert audit[1:] == (280, loaded, *map(faults.get, FAULTS), 1, 1, 40, date(2018, 3, 1), date(2018, 3, 1))
+
+
+def test_columns_follow_the_header_and_a_foreign_header_is_reported(spark, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    (files / "swapped.csv").write_text(f"{HEADER.replace('p_1,p_2', 'P_2,p_1')}\n{line(p_1='1', p_2='2')}")
+    (files / "foreign.csv").write_text(f"{HEADER.replace('p_1', 'q_1')}\n{line()}")
+    loaded = deliveries.statement_csv_load(spark, str(files), tmp_path / "out")
+    assert loaded.select("file_name", "p_1", "p_2").collect() == [("swapped.csv", 2, 1)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").collect() == [("foreign.csv", line(), "bad_header")]
+
+
+def test_files_with_their_own_columns_and_roles_become_features(spark, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    (files / "a.csv").write_text("tier,owed,customer_id,s_2\ngold,2,k,2018-03-01\nbase,x,k,2018-02-01\n")
+    (files / "b.csv").write_text("s_2,customer_id,paid.out,tier,target\n2018-01-05,k,6,base,1\n2018-01-05,k\n")
+    roles = {"categoricals": ("tier",), "balance": "owed", "spend": "paid.out"}
+    rows = deliveries.custom_extract_run(spark, str(files), tmp_path / "out", **roles).collect()
+    values = {row.feature: row.feature_value for row in rows}
+    assert len(rows) == len(values) == 2 * 21 + 4 + 8 and {(row[0], *row[3:]) for row in rows} == {("k", 1, 2, 6)}
+    assert (values["owed_sum"], values["paid.out_max_3m"], values["tier_gold_response_rate_3m"]) == (2, 6, 0.5)
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "fault")
+    assert sorted(quarantine.collect()) == [("a.csv", "bad_number"), ("b.csv", "field_count")]
+    assert read_manifest(spark, f"{tmp_path}/out/feature_matrix")["roles"]["balance"] == "owed"
+
+
+def test_without_markers_an_extract_keeps_every_level(spark, tmp_path):
+    rows = [("k", level) for level in ("", "NA", None, "null")]
+    write_csv(local_table(spark, rows, "customer_id string, tier string"), str(tmp_path))
+    assert set(read_extract(spark, str(tmp_path), categoricals=["tier"], missing_markers=()).collect()) == set(rows)
+
+
 def test_an_extract_takes_its_columns_from_the_header(spark, tmp_path):
     path = tmp_path / "extract.csv"
     lines = ["customer_ID,S_2,P_2,D_63,D_68,D_145,target", "007,2018-03-01,1,CO,6.0,,1.0", "8,2018-03-02,NA,,,2e0,"]
@@ -119,3 +168,22 @@ def test_rescoring_keeps_the_scores_of_untouched_customers(spark, odd, tmp_path)
     new_scores = dict(changes.select("customer_id", "new_y_hat").collect())
     assert sorted(after.collect()) == sorted((dict(before.collect()) | new_scores).items())
     assert 0 < len(new_scores) < after.count()
+
+
+def test_a_pooled_account_is_spread_without_broadcasts_or_adaptive_skew_joins(spark, at_scale):
+    statements = spark.range(0, 9000, 1, 4).selectExpr("IF(id % 3 = 0, 'pooled', string(id)) AS customer_id", "id")
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        kept = filter_statements(statements, statements.where("id < 6000").select("customer_id"), "semi")
+        sizes = kept.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("count_if(customer_id = 'pooled')"))
+        _, rows, pooled = zip(*sizes.collect())
+    assert sum(rows) == 7000 and sum(pooled) == 3000 and max(pooled) < 1200
+
+
+def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
+    schema = "customer_id string, s_2 date, b_15 double"
+    stored = [("k", date(2018, 1, 5), 1.0), ("k", date(2018, 2, 5), 2.0), ("m", date(2018, 2, 5), 3.0)]
+    stored += [("m", None, 4.0)]
+    accepted = local_table(spark, [("a.csv", "k", date(2018, 2, 5), 9.0)], f"file_name string, {schema}")
+    merged = deliveries.merge_deliveries(local_table(spark, stored, schema), accepted, str(tmp_path))
+    assert sorted(row.b_15 for row in merged.collect()) == [1, 3, 4, 9] and "Join" not in physical_plan(merged)
+    assert [path.name for path in max(tmp_path.glob("panel/*")).glob("*=*")] == ["statement_month=2018_02"]

@@ -2,9 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from panelrisk.operators import encoding
 from panelrisk.operators.encoding import Vocabulary
 from panelrisk.spec import PanelSpec
+from tests.settings import session_settings
 
 SCHEMA = "b_1 double, b_38 double, d_63 string"
 
@@ -40,7 +40,7 @@ def test_a_saved_vocabulary_reads_back(spark, vocabulary, tmp_path):
     assert Vocabulary.load(spark, str(tmp_path)) == vocabulary
 
 
-def test_a_column_with_too_many_levels_is_refused(statements, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 5)
-    with pytest.raises(ValueError, match="more than 5 category levels"):
-        Vocabulary.fit(statements, PanelSpec.of(statements.schema))
+def test_a_column_with_too_many_levels_is_refused(statements):
+    with session_settings(statements.sparkSession, {"spark.panelrisk.maxLevels": "5"}):
+        with pytest.raises(ValueError, match="more than 5 category levels"):
+            Vocabulary.fit(statements, PanelSpec.of(statements.schema))

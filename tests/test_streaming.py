@@ -65,3 +65,10 @@ def test_a_batch_writes_only_the_customers_it_changes(spark, tmp_path):
         statements.stream_customer_status(spark, str(tmp_path), tmp_path / "out")
     changes = spark.read.parquet(str(max(tmp_path.glob("out/customer_status/*"))))
     assert [row.customer_id for row in changes.collect()] == ["pooled"]
+
+
+def test_a_stream_summarises_every_measure_of_its_files(spark, tmp_path):
+    panel = odd_tables()["statements"]
+    data_dir = write_tables(tmp_path, {"statements": panel.append_column("x_1", panel["b_15"])})
+    features = statements.stream_customer_features(spark, data_dir)
+    assert_same_table(*[features.where(features.measure == name).drop("measure") for name in ("x_1", "b_15")])

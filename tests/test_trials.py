@@ -14,8 +14,8 @@ AUCS = "auc_train double, auc_test1 double, auc_test2 double"
 
 def test_the_last_parameter_changes_fastest():
     assert (len(BOOSTED_GRID.trials), len(NETWORK_GRID.trials)) == (72, 32)
-    assert list(BOOSTED_GRID.trials[4].values()) == [50, 0.01, "50%", "100%", 5]
-    assert list(NETWORK_GRID.trials[2].values()) == [2, 4, "relu", "0%", 100]
+    assert list(BOOSTED_GRID.trials[4].values()) == [50, 0.01, 0.5, 1.0, 5]
+    assert list(NETWORK_GRID.trials[2].values()) == [2, 4, "relu", 0.0, 100]
 
 
 def test_the_steadiest_trial_outside_the_best_five_is_not_chosen(spark):
