@@ -53,3 +53,12 @@ def settle(rows: DataFrame) -> DataFrame:
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
     return materialize(rows)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate over a key that may be very common among them.
+
+    Adaptive execution splits a heavy partition only if both sides come straight from a shuffle, which an aggregate by
+    the same key does not until it is stored.
+    """
+    return rows.join(settle(summary), key, how)

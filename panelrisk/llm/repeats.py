@@ -32,7 +32,7 @@ from panelrisk.llm.arrays import (
     small_batches,
     stretches,
 )
-from panelrisk.llm.frames import DOCUMENT_KEY, DOCUMENT_KEY_SCHEMA, keyed_documents, settle
+from panelrisk.llm.frames import DOCUMENT_KEY, DOCUMENT_KEY_SCHEMA, join_summary, keyed_documents, settle
 from panelrisk.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 _PIECE = [*DOCUMENT_KEY, "start"]
@@ -122,7 +122,7 @@ def _shared_runs(pieces: DataFrame, search: RepeatSearch, length: int) -> DataFr
     totals = runs.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
     crowded = (F.col("total") > search.runs_per_anchor) & F.lit(length < search.window)
     return (
-        runs.join(totals.select("anchor", crowded.alias("crowded")), "anchor")
+        join_summary(runs, totals.select("anchor", crowded.alias("crowded")), "anchor")
         .repartition(*_PIECE)
         .groupBy(_PIECE)
         .agg(F.collect_set(F.struct("offset", "windows", "anchor", "crowded")).alias("runs"))
