@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.frames import settle
+from panelrisk.llm.frames import join_summary, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges
         lowest = around.select(node.alias("root"), F.least(node, least).alias("least"))
         large = settle(edges.join(lowest, "root").select(node, least.alias("root")))
-        small = large.join(large.groupBy("node").agg(F.min(root).alias("least")), "node")
+        small = join_summary(large, large.groupBy("node").agg(F.min(root).alias("least")), "node")
         edges = settle(small.select(F.when(root == least, node).otherwise(root), least).toDF("node", "root").distinct())
 
 

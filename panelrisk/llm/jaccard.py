@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import Ragged, scramble, small_batches
 from panelrisk.llm.components import connected_components, local_roots
-from panelrisk.llm.frames import DOCUMENT_KEY, document_key, keyed_documents, settle
+from panelrisk.llm.frames import DOCUMENT_KEY, document_key, join_summary, keyed_documents, settle
 from panelrisk.llm.words import Words, ngrams
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -103,7 +103,7 @@ def _classified(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    texts = texts.drop("first").join(texts.groupBy("root").agg(F.min("first").alias("first")), "root")
+    texts = join_summary(texts.drop("first"), texts.groupBy("root").agg(F.min("first").alias("first")), "root")
     wordless = F.col("n_shingles") == 0
     return rows.join(texts, _DIGEST).select(
         "doc_id",
@@ -167,7 +167,7 @@ def _visits(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     postings = sets.select("node", F.explode("tokens").alias("token"))
     holders = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
     shared = (
-        postings.join(holders.where(F.col("holders") > 1), "token")
+        join_summary(postings, holders.where(F.col("holders") > 1), "token")
         .repartition("node")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "leader", "token"))).alias("shared"))
@@ -187,7 +187,7 @@ def _links(visits: DataFrame, join: JaccardJoin) -> DataFrame:
     load = F.greatest(F.count("*") / join.tile_texts, F.sum(F.size("tokens")) / join.tile_tokens)
     meetings = visitors.groupBy("leader").agg(F.count("*").alias("visitors"), F.ceil(load).alias("slices"))
     tiles = (
-        visitors.join(meetings.where(F.col("visitors") > 1), "leader")
+        join_summary(visitors, meetings.where(F.col("visitors") > 1), "leader")
         .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelrisk.llm.arrays import small_batches
-from panelrisk.llm.frames import settle
+from panelrisk.llm.frames import join_summary, settle
 from panelrisk.llm.warc_format import (
     dictionary_frame,
     format_record,
@@ -160,7 +160,7 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     original = F.when(~F.col("original.page_id").eqNullSafe(F.col("page_id")), F.col("original"))
-    return pages.join(originals, "content", "left").select("page_id", "url", "payload", original.alias("original"))
+    return join_summary(pages, originals, "content", "left").withColumn("original", original).drop("content", "copies")
 
 
 def _record(date: str, page_id: int | None, url: str, payload: bytes, original: dict | None = None) -> bytes:
