@@ -50,7 +50,7 @@ class RepeatSearch:
     """How long a repeat must be, and how the work is cut. Only ``window`` bears on the result."""
 
     window: int = 200
-    shard_bytes: int = 1 << 21
+    shard_bytes: int = 3 << 20
     runs_per_anchor: int = 1024
 
     def __post_init__(self) -> None:
@@ -90,7 +90,7 @@ def _repeated_runs(pieces: DataFrame, search: RepeatSearch) -> Iterator[DataFram
         runs = settle(_shared_runs(pieces, search, length))
         distinct = settle(
             _cut_out(pieces, runs, search.window)
-            .groupBy("anchor", "crowded", "text")
+            .groupBy("anchor", "crowded", "occurrences", "text")
             .agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in _PIECE])
         )
         located = runs.select(*_PIECE, F.inline("runs")).withColumn("start", F.col("start") + F.col("offset"))
@@ -100,7 +100,7 @@ def _repeated_runs(pieces: DataFrame, search: RepeatSearch) -> Iterator[DataFram
         shards = sizes.get(False, 0) // search.shard_bytes + 1
         yield (
             distinct.where(~F.col("crowded"))
-            .select(*_PIECE, "text", F.pmod("anchor", F.lit(shards)).alias("shard"))
+            .select(*_PIECE, "text", "anchor", "occurrences", F.pmod("anchor", F.lit(shards)).alias("shard"))
             .groupBy("shard")
             .applyInArrow(lambda shard: _search_shard(shard, search.window), _RUN_SCHEMA)
         )
@@ -125,7 +125,7 @@ def _shared_runs(pieces: DataFrame, search: RepeatSearch, length: int) -> DataFr
         join_summary(runs, totals.select("anchor", crowded.alias("crowded")), "anchor")
         .repartition(*_PIECE)
         .groupBy(_PIECE)
-        .agg(F.collect_set(F.struct("offset", "windows", "anchor", "crowded")).alias("runs"))
+        .agg(F.collect_set(F.struct("offset", "windows", "anchor", "crowded", "occurrences")).alias("runs"))
     )
 
 
@@ -180,8 +180,7 @@ def _cut_out(pieces: DataFrame, runs: DataFrame, window: int) -> DataFrame:
         lambda run: F.struct(
             (F.col("start") + run.offset).alias("start"),
             F.substring("text", (run.offset + 1).cast("int"), (run.windows + window - 1).cast("int")).alias("text"),
-            run.anchor.alias("anchor"),
-            run.crowded.alias("crowded"),
+            *[run[name].alias(name) for name in ("anchor", "crowded", "occurrences")],
         ),
     )
     return pieces.select(*_PIECE, "text").join(runs, _PIECE).select(*DOCUMENT_KEY, F.inline(cut))
@@ -189,6 +188,9 @@ def _cut_out(pieces: DataFrame, runs: DataFrame, window: int) -> DataFrame:
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """The runs of windows that occur twice among the pieces of one shard."""
+    # Now that equal pieces are combined, an anchor may again occur only once, and its piece cannot repeat here.
+    anchors = np.unique(shard["anchor"], return_inverse=True)[1]
+    shard = shard.filter(np.bincount(anchors, shard["occurrences"])[anchors] > 1)
     pieces = Ragged.of_bytes(shard["text"])
     text, edges = np.insert(pieces.values, pieces.offsets[1:], _SEPARATOR), offsets_of(pieces.lengths + 1)
     order = suffix_array(text)
