@@ -9,14 +9,14 @@ import pytest
 from panelrisk import cli
 from panelrisk.models import search
 from panelrisk.models.forest import probability
-from panelrisk.models.params import SELECTION_MODELS
+from panelrisk.models.params import FINAL_MODEL, SELECTION_MODELS
 from panelrisk.operators.splits import split_sizes
 from panelrisk.operators.trials import BOOSTED_GRID, NETWORK_GRID, Grid
 from panelrisk.plans import end_to_end
 from panelrisk.plans.end_to_end import RunSettings, statements_to_policy_run
 from panelrisk.plans.panel_sql import EXPOSURE_AVERAGES, STATEMENT_RECENCY
 from panelrisk.session import AS_OF_SETTING
-from panelrisk.sources.artifacts import read_manifest
+from panelrisk.sources.artifacts import read_manifest, write_csv
 from tests.helpers import assert_same_table, pairwise_auc, read_pandas, run_sql
 
 
@@ -90,6 +90,15 @@ def test_the_exported_splits_hold_the_selected_features(folders):
         assert set(features.customer_id) == set(labels.customer_id)
 
 
+def test_the_standard_final_model_of_a_run_ranks_both_holdouts_well(spark, medium, tmp_path):
+    write_csv(spark.read.parquet(f"{medium}/statements.parquet"), f"{tmp_path}/files")
+    settings = replace(SHORT_RUN, final_model=FINAL_MODEL, missing_markers=())
+    result = statements_to_policy_run(spark, f"{tmp_path}/files", settings=settings).toPandas()
+    for _, rows in result.sort_values("threshold").groupby("split_name"):
+        assert rows.accepted.is_monotonic_increasing and rows.defaults.is_monotonic_increasing
+    assert len(result) == 9 and result.auc.min() > 0.75
+
+
 def test_a_second_run_fits_nothing_again(spark, result, folders, monkeypatch):
     for module, name in [
         (search, "grow_forests"),
