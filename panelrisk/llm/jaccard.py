@@ -8,8 +8,9 @@ is verified only if that holds under every order in use:
    a text visits the leaders of its prefix. Near copies have few leaders, so their sets are sent few times.
 3. Further seeded orders thin out the pairs that meet.
 
-Equal texts are joined as one. A crowded meeting is cut into tiles of bounded size, and a tile reports a row per
-text, never per pair. Shingles are compared by their 64-bit hashes.
+Equal texts are joined as one, and so are texts that differ only in shingles of their own. A meeting that is still
+crowded is cut into tiles of bounded size, and a tile reports a row per text, never per pair. Shingles are compared by
+their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -182,6 +183,26 @@ def _visits(sets: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _links(visits: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Edges from ``node`` to ``root`` that span the components, with ``links`` that add up to each text's own.
+
+    *Twins* have the same size and the same shared tokens, like the fillings of one template. They are equally similar
+    to any other text, so one of them stands for all in the tiles.
+    """
+    visits = visits.withColumn("profile", F.struct("size", *[F.xxhash64(F.lit(name), "tokens") for name in _DIGEST]))
+    alike = [F.first(name).alias(name) for name in ("size", "prefix", "leaders", "tokens")]
+    twins = settle(visits.groupBy("profile").agg(F.min("node").alias("node"), F.sum("copies").alias("copies"), *alike))
+    between = settle(_tile_links(twins.drop("profile"), join))
+
+    mutual = 100 * F.size("tokens").cast("long") >= join.percent * (2 * F.col("size") - F.size("tokens"))
+    groups = twins.select("profile", "node", F.when(mutual, F.col("copies")).alias("within"))
+    groups = groups.join(between.groupBy("node").agg(F.sum("links").alias("outside")), "node", "left")
+    members = join_summary(visits, groups.withColumnRenamed("node", "root"), "profile")
+    links = F.coalesce("outside", F.lit(0)) + F.coalesce(F.col("within") - F.col("copies"), F.lit(0))
+    linked = members.select("node", "root", links.alias("links")).where(F.col("links") > 0)
+    return linked.union(between.withColumn("links", F.lit(0)))
+
+
+def _tile_links(visits: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per tile and text with links there: the smallest ``root`` they lead to, and the rows they reach directly."""
     visitors = visits.withColumn("leader", F.explode("leaders"))
     load = F.greatest(F.count("*") / join.tile_texts, F.sum(F.size("tokens")) / join.tile_tokens)

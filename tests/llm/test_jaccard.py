@@ -37,6 +37,9 @@ def awkward_rows() -> list[tuple]:
     texts += [boilerplate + prose(5 + 3 * seed, 100 + seed) for seed in range(30)]
     texts += [chain[start : start + 100] for start in range(0, 500, 12)]
     texts += [long, edited(long, 300, 7), long[:15_000]]
+    # Fillings of two templates: those of the first link with each other, those of the second only with the template.
+    texts += [prose(60, 8) + [f"own{seed}"] for seed in range(20)] + [prose(64, 9)]
+    texts += [prose(64, template) + [f"own{seed}x{i}" for i in range(15)] for seed in range(5) for template in (9, 10)]
     # Sets of 40, 30 and 29 shingles: the first two are exactly at the threshold.
     texts += [prose(44, 5)[:size] for size in (44, 34, 33)] + [prose(44, 6)[:size] for size in (44, 33)]
     texts = [" ".join(words) for words in texts] + [None, None, "", " \t", "a b", "A\nB", "a b c", "É", "é"]
