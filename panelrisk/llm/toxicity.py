@@ -19,7 +19,6 @@ from panelrisk.llm.arrays import Ragged, small_batches
 from panelrisk.llm.factorization import FactorizationMachine, MachineParams, fit_machine
 from panelrisk.llm.frames import settle
 from panelrisk.llm.words import Words
-from panelrisk.operators.ordered import top_k
 
 THRESHOLD = 0.7
 _FILTER_SLOTS = 1 << 18
@@ -111,9 +110,12 @@ def _examples(docs: DataFrame, labels: DataFrame, params: ToxicityParams) -> Dat
     """The bounded sample: ``doc_id``, ``toxic`` and ``text``. Only the texts in it are shuffled."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "semi")
-    order = [F.xxhash64(F.lit(params.machine.seed), "doc_id"), "doc_id"]
-    drawn = settle(top_k(known, ["toxic"], order, params.rows_per_class, "draw"))
+    known = settle(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "semi"))
+    draw, drawn = F.xxhash64(F.lit(params.machine.seed), "doc_id"), known.limit(0)
+    for toxic, count in known.groupBy("toxic").count().collect():
+        # Thinning a class first spares every task from offering a full sample of its own.
+        thinned = known.where((F.col("toxic") == toxic) & (draw % max(count // (2 * params.rows_per_class), 1) == 0))
+        drawn = drawn.union(thinned.orderBy(draw, "doc_id").limit(params.rows_per_class))
     return docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
