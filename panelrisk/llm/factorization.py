@@ -54,8 +54,10 @@ class FactorizationMachine:
         return [errors.sum(keepdims=True), linear, pairwise - self.factors * linear]
 
     def _forward(self, rows: Ragged) -> tuple[np.ndarray, list[np.ndarray]]:
-        owners, own_terms = rows.owners, self.weights - (self.factors**2).sum(axis=0) / 2
-        linear, *sums = (np.bincount(owners, each[rows.values], len(rows)) for each in (own_terms, *self.factors))
+        totals, filled = np.zeros((1 + len(self.factors), len(rows))), rows.lengths.nonzero()[0]
+        for total, amounts in zip(totals, (self.weights - (self.factors**2).sum(axis=0) / 2, *self.factors)):
+            total[filled] = np.add.reduceat(amounts.take(rows.values), rows.offsets[filled])
+        linear, *sums = totals
         margins = self.bias + linear + sum(total**2 for total in sums) / 2
         return np.exp(-np.logaddexp(0, -margins)), sums
 
