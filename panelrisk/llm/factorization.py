@@ -16,16 +16,17 @@ class MachineParams:
     """How a machine is fitted. The penalties count against the log loss summed over all rows.
 
     The absolute penalty on weights and the square one on factors both drive what only fits noise to zero, so that
-    the many ordinary words of a long text add nothing to its score. Factors learn more slowly than weights, since a
-    step in them moves every pair of a long text at once. Rank 0 is an additive model.
+    the many ordinary words of a long text add nothing to its score. A weight's penalty falls with the evidence that its
+    feature gives alone (Zou, 2006). Factors learn more slowly than weights, since a step in them moves every pair of a
+    long text at once. Rank 0 is an additive model.
     """
 
     rank: int = 4
     steps: int = 250
     weight_rate: float = 0.25
     factor_rate: float = 0.05
-    weight_penalty: float = 0.3
-    factor_penalty: float = 8.0
+    weight_penalty: float = 10.0
+    factor_penalty: float = 20.0
     seed: int = 0
 
 
@@ -78,6 +79,7 @@ def fit_machine(rows: Ragged, labels: np.ndarray, features: int, params: Machine
     means, squares = ([np.zeros_like(part) for part in parts] for _ in range(2))
     rates = params.weight_rate, params.weight_rate, params.factor_rate
     importance = (len(labels) / 2 / counts)[labels]
+    penalties = params.weight_penalty / (1 + _evidence(rows, labels, features)) ** 2
 
     for step in range(1, params.steps + 1):
         fading, strides = min(1, 2 - 2 * (step - 1) / params.steps), []
@@ -87,7 +89,18 @@ def fit_machine(rows: Ragged, labels: np.ndarray, features: int, params: Machine
             square += (1 - _SMOOTHING) * (slope**2 - square)
             strides.append(fading * rate / (np.sqrt(square / (1 - _SMOOTHING**step)) + 1))
             part -= strides[-1] * mean / (1 - _MOMENTUM**step)
-        shrinkage = strides[1] * params.weight_penalty
+        shrinkage = strides[1] * penalties
         machine.weights[:] -= machine.weights.clip(-shrinkage, shrinkage)
         machine.factors[:] /= 1 + strides[2] * params.factor_penalty
     return machine
+
+
+def _evidence(rows: Ragged, labels: np.ndarray, features: int) -> np.ndarray:
+    """How much knowing each feature alone raises the log likelihood of the labels."""
+
+    def likelihood(counts: np.ndarray) -> np.ndarray:
+        return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
+
+    totals = np.bincount(labels)[:, None]
+    present = np.bincount(labels[rows.owners] * features + rows.values, minlength=2 * features).reshape(2, features)
+    return likelihood(present) + likelihood(totals - present) - likelihood(totals)
