@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 
 import pytest
 
 from panelrisk.cli import jobs
+from panelrisk.session import AS_OF_SETTING
 from panelrisk.sources.tables import SCHEMAS, local_table
+from tests.settings import session_settings
 
 JANUARY, MARCH, JUNE = date(2018, 1, 10), date(2018, 3, 10), datetime(2018, 6, 1)
 LOGGED = {
@@ -95,3 +98,27 @@ def test_the_matrix_screen(spark, data_dir):
 def test_the_waterfall_of_one_customer(spark, data_dir):
     steps = jobs()["holdout_waterfall"](spark, data_dir, customer="b")
     assert steps.collect() == [pytest.approx(("b", 1, "b_15_mean_3m", 2, 1.5, 0.5, 2))]
+
+
+def test_a_restatement_changes_a_decision_and_a_rerun_reports_it_again(spark, data_dir, tmp_path):
+    lines = ["customer_id,s_2,b_15,s_18,d_63,target", "a,2018-01-10,3,10,x,0", "new,2018-03-10,0,0,x,0"]
+    delivery = shutil.copytree(data_dir, tmp_path / "data", ignore=shutil.ignore_patterns("statement_lines*"))
+    numbered = local_table(spark, [("f", *line) for line in enumerate(lines, 1)], SCHEMAS["statement_lines"])
+    numbered.write.parquet(f"{delivery}/statement_lines.parquet")
+    for _ in range(2):
+        assert sorted(jobs()["delivery_rescoring"](spark, str(delivery), tmp_path / "out").collect()) == [
+            ("a", 0.5, pytest.approx(0.8807971), "accepted", "declined"),
+            ("new", None, 0.5, "unscored", "accepted"),
+        ]
+
+
+def test_a_dormant_customer_stays_in_the_left_join_only(spark, data_dir):
+    with session_settings(spark, {AS_OF_SETTING: "2018-04-30"}):
+        joined = jobs()["feature_block_join"](spark, data_dir)
+    shown = joined.where("customer_id != 'b' AND feature IN ('b_15_max_3m', 'score_rival')")
+    assert set(shown.collect()) == {
+        ("left", "a", "b_15_max_3m", None, 4),
+        ("left", "a", "score_rival", 0.8, 4),
+        *[(kind, "c", "b_15_max_3m", 4, 5) for kind in ("left", "inner")],
+        *[(kind, "c", "score_rival", 0.1, 5) for kind in ("left", "inner")],
+    }
