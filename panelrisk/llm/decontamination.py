@@ -1,6 +1,6 @@
 """Finding test items in training documents, also where they were edited: seed, join, align.
 
-1. The n-grams of all items are counted over the whole corpus, and each item keeps its rarest as seeds.
+1. The n-grams of all items are counted over the whole corpus, and each section of an item keeps its rarest as seeds.
 2. Passages around seeds are cut out of the documents and joined to the items by seed.
 3. Smith-Waterman alignment over words scores each passage against each item that it shares two seeds with.
 
@@ -9,6 +9,7 @@ Neither table has to be small. Only a Bloom filter of bounded size is broadcast,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,8 +34,8 @@ class LeakRule:
 
     A matching word scores 2, and a changed, added or missing one -1. A copy scores as much as ``similarity`` of the
     item would verbatim, but at least as much as ``least_words`` (or a shorter item in full); ``enough_words`` always
-    do. Seeds are the rarest ``seed_share`` of an item's runs of ``seed_words`` words, ties included, so only a copy
-    that keeps nothing but the item's commonest phrases goes unaligned.
+    do. Seeds are the rarest ``seed_share`` of the runs of ``seed_words`` words in each section of an item, ties
+    included, so only a copy that keeps nothing but the commonest phrases of its sections goes unaligned.
     """
 
     similarity: float = 0.5
@@ -43,6 +44,15 @@ class LeakRule:
     seed_words: int = 3
     seed_share: float = 0.75
 
+    @property
+    def section_grams(self) -> float:
+        """The most n-grams in a section: so few that any ``enough_words`` in a row hold two seeds.
+
+        An excerpt in the corpus makes its own n-grams commoner than the rest, so rarity over a long item would hide it.
+        """
+        spare = self.enough_words - self.seed_words - 1
+        return max(spare / (2 * (1 - self.seed_share)) // 1, 1) if self.seed_share < 1 else math.inf
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``), whether it copies any of ``items`` (``item_id``, ``text``).
@@ -141,7 +151,7 @@ def _item_words(items: DataFrame, rule: LeakRule) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = Words.without_punctuation(batch["text"]).hashes()
-            grams = ngrams(words, rule.seed_words).as_sets().to_lists()
+            grams = ngrams(words, rule.seed_words).to_lists()
             yield pa.record_batch({"item_id": batch["item_id"], "item_words": words.to_lists(), "grams": grams})
 
     return (
@@ -155,8 +165,8 @@ def _item_words(items: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _rare_seeds(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each ``item`` with each ``seed``: the n-grams of it that documents and other items use least."""
-    grams = items.select("item", F.size("grams").alias("choices"), F.explode("grams").alias("seed"))
+    """Each ``item`` with each ``seed``: the n-grams of each section that documents and items use least."""
+    grams = items.select("item", F.size("grams").alias("length"), F.posexplode("grams").alias("position", "seed"))
     wanted = _BloomFilter(grams.select("seed"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,8 +176,14 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
     in_corpus = docs.select("text").mapInArrow(count, "seed long, uses long")
     uses = in_corpus.union(grams.select("seed", F.lit(1))).groupBy("seed").agg(F.sum("uses").alias("uses"))
-    ranked = grams.join(uses, "seed").withColumn("rank", F.rank().over(Window.partitionBy("item").orderBy("uses")))
-    return ranked.where(F.col("rank") <= F.ceil(F.col("choices") * rule.seed_share)).select("item", "seed")
+    sections = F.ceil(F.col("length") / rule.section_grams)
+    section = Window.partitionBy("item", "section")
+    ranked = (
+        grams.join(uses, "seed")
+        .withColumn("section", F.floor(F.col("position") * sections / F.col("length")))
+        .withColumns({"rank": F.rank().over(section.orderBy("uses")), "choices": F.count("*").over(section)})
+    )
+    return ranked.where(F.col("rank") <= F.ceil(F.col("choices") * rule.seed_share)).select("item", "seed").distinct()
 
 
 def _passages(docs: DataFrame, seeds: _BloomFilter, rule: LeakRule, reach: int) -> DataFrame:
