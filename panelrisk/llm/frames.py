@@ -12,6 +12,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DOCUMENT_KEY = ["document", "version"]
 DOCUMENT_KEY_SCHEMA = "document long, version long"
+FINGERPRINT = ["first_hash", "second_hash"]
+_COPIES_PER_STEP = 1024
 
 
 def document_key() -> list[Column]:
@@ -33,10 +35,47 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return wrapped.join(keys.select(DOCUMENT_KEY), DOCUMENT_KEY, how).select("row.*")
 
 
-def row_hash(rows: DataFrame, seed: int) -> Column:
-    """A seeded hash of all columns, whatever their types."""
+def fingerprint(rows: DataFrame, seed: int) -> list[Column]:
+    """The ``FINGERPRINT``: two seeded hashes of all columns, whatever their types."""
     columns = [F.col(quoted(name)) for name in rows.columns]
-    return F.xxhash64(F.lit(seed), *[part for value in columns for part in (value.isNull(), value.cast("string"))])
+    parts = [part for value in columns for part in (value.isNull(), value.cast("string"))]
+    return [F.xxhash64(F.lit(2 * seed + number), *parts).alias(name) for number, name in enumerate(FINGERPRINT)]
+
+
+def most_copies(census: DataFrame) -> int:
+    """The largest number of ``copies``, or 0 without rows."""
+    return census.agg(F.max("copies")).first()[0] or 0
+
+
+def number_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Tell rows of one ``FINGERPRINT``, of which there are up to ``most``, apart by ``copy``.
+
+    Rows are only shuffled if some of them repeat.
+    """
+    if most <= 1:
+        return each_copy(rows.withColumn("copies", F.lit(1).cast("long")), most)
+    alike = [F.first(name).alias(name) for name in rows.drop(*FINGERPRINT).columns]
+    return each_copy(rows.groupBy(FINGERPRINT).agg(F.count("*").alias("copies"), *alike), most)
+
+
+def each_copy(rows: DataFrame, most: int) -> DataFrame:
+    """A row for each ``copy`` from 1 to a row's ``copies``, which are up to ``most``.
+
+    Many copies are cut into ever shorter stretches, which are spread, so that no one task makes them all.
+    """
+
+    def every(stride: int) -> Column:
+        last = F.least(F.col("copies"), F.col("copy") + (stride * _COPIES_PER_STEP - 1))
+        return F.explode(F.sequence("copy", last, F.lit(stride).cast("long")))
+
+    rows = rows.withColumn("copy", F.lit(1).cast("long"))
+    strides = [_COPIES_PER_STEP**level for level in range(most.bit_length(), 0, -1) if _COPIES_PER_STEP**level < most]
+    if strides:
+        many = rows.where(F.col("copies") > _COPIES_PER_STEP)
+        for stride in strides:
+            many = many.withColumn("copy", every(stride)).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.where(F.col("copies") <= _COPIES_PER_STEP).union(many)
+    return rows.withColumn("copy", every(1))
 
 
 def settle(rows: DataFrame) -> DataFrame:

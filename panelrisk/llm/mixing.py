@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.frames import row_hash, settle
+from panelrisk.llm.frames import FINGERPRINT, each_copy, fingerprint, most_copies, number_copies, settle
 from panelrisk.llm.hypergeometric import split_quotas, unit_interval
 from panelrisk.operators.ordered import running_totals
 from panelrisk.sources.tables import local_table
@@ -72,16 +72,16 @@ def mix_sources(docs: DataFrame, weights: Weights, size: Column | None = None, p
     the same mix, whatever their order or partitioning.
 
     A null source is a source, sorted last. A null size is 0, as for a null or empty text; such rows are drawn like any
-    other, but a source of size 0 gives nothing. A long document is taken whole or not at all. Rows equal in all
-    columns are drawn together, like one larger document. Input columns named ``epoch``, ``shard`` or ``slot`` are
+    other, but a source of size 0 gives nothing. A long document is taken whole or not at all. Repeated rows are
+    drawn one by one, like different documents. Input columns named ``epoch``, ``shard`` or ``slot`` are
     replaced; all others pass through. No rows give no rows.
     """
     size = F.coalesce((word_count("text") if size is None else size).cast("long"), F.lit(0))
-    # Behind a generator, filters on the place are not rewritten as conditions on every column. Catalyst takes time
-    # exponential in the width of a table to track those.
-    place = F.explode_outer(F.array(unit_interval(row_hash(docs, params.seed))))
-    placed = docs.select("source", size.alias("size"), place.alias("place"), F.struct("*").alias("row"))
-    sizes = settle(placed.groupBy("source", "place").agg(F.sum("size").alias("size")))
+    keyed = docs.select("source", size.alias("size"), *fingerprint(docs, params.seed), F.struct("*").alias("row"))
+    census = settle(keyed.groupBy("source", "size", *FINGERPRINT).agg(F.count("*").alias("copies")))
+    most, place = most_copies(census), unit_interval(F.xxhash64(*FINGERPRINT, "copy")).alias("place")
+    placed = number_copies(keyed, most).select("source", place, "row")
+    sizes = settle(each_copy(census, most).groupBy("source", place).agg(F.sum("size").alias("size")))
 
     totals = settle(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     count, total = totals.agg(F.count("*"), F.sum("source_size")).first()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.chat_trees import ChatFormat, build_trees, read_conversations
 from panelrisk.llm.decontamination import find_leaks
-from panelrisk.llm.frames import settle
+from panelrisk.llm.frames import each_copy, most_copies, settle
 from panelrisk.llm.jaccard import similar_documents
 from panelrisk.llm.mixing import mix_sources, word_count
 from panelrisk.llm.repeats import remove_repeats
@@ -83,7 +83,9 @@ def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to ``SOURCE_WEIGHTS``, and report how many words the mix takes of each document."""
     docs = corpus_table(spark, data_dir, "documents")
-    docs = settle(docs.select("doc_id", "source", word_count("text").alias("size")))
+    alike = docs.groupBy("doc_id", "source", word_count("text").alias("size"))
+    census = settle(alike.agg(F.count("*").alias("copies")))
+    docs = each_copy(census, most_copies(census))
     mix = mix_sources(docs, SOURCE_WEIGHTS, F.col("size"))
     uses = docs.unionByName(mix.rows, allowMissingColumns=True).groupBy(docs.columns)
     taken = uses.agg((F.col("size") * F.count_distinct("epoch")).alias("taken"))

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import quoted
-from panelrisk.llm.frames import row_hash, settle
+from panelrisk.llm.frames import FINGERPRINT, each_copy, fingerprint, number_copies, settle
 from panelrisk.operators.ordered import running_totals
 
-_FINGERPRINT = ["first_hash", "second_hash"]
 _BYTES_PER_VALUE = 16
 
 
@@ -42,31 +41,27 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     rows = rows.drop("shard", "slot")
     widths = [F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0)) for name in rows.columns]
     keyed = rows.select(
-        *[row_hash(rows, 2 * seed + number).alias(name) for number, name in enumerate(_FINGERPRINT)],
+        *fingerprint(rows, seed),
         sum(width.cast("long") + _BYTES_PER_VALUE for width in widths).alias("bytes"),
         F.struct("*").alias("row"),
     )
-    census = settle(keyed.groupBy(_FINGERPRINT).agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes")))
-    distinct, total, size = (value or 0 for value in census.agg(F.count("*"), F.sum("copies"), F.sum("bytes")).first())
+    census = settle(keyed.groupBy(FINGERPRINT).agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes")))
+    most, total, size = (value or 0 for value in census.agg(F.max("copies"), F.sum("copies"), F.sum("bytes")).first())
     buckets = max(size // bucket_bytes + 1, shards)
 
-    # Only repeated rows need to be brought together to be told apart.
-    if distinct < total:
-        keyed = keyed.groupBy(_FINGERPRINT).agg(F.count("*").alias("copies"), F.first("row").alias("row"))
-    else:
-        keyed = keyed.withColumn("copies", F.lit(1).cast("long"))
-    counts = _scatter(census, buckets).groupBy("bucket").count()
+    drawn = F.pmod(F.xxhash64(*FINGERPRINT, "copy"), F.lit(buckets)).alias("bucket")
+    counts = each_copy(census, most).groupBy(drawn).count()
     ends = running_totals(counts, [], ["bucket"], ["count"]).select("bucket", "count", "running_count")
 
     def shuffle(bucket: pa.Table, end: pa.Table) -> pa.Table:
         if end["count"].to_pylist() != [len(bucket)]:
             raise RuntimeError("the input changed between the two passes")
         number, count, last = (column[0].as_py() for column in end.columns)
-        canonical = np.lexsort([bucket[name].to_numpy() for name in ("copy", *_FINGERPRINT)])
+        canonical = np.lexsort([bucket[name].to_numpy() for name in ("copy", *FINGERPRINT)])
         order = canonical[fisher_yates(count, np.random.default_rng([seed, number]))]
         return pa.table({"row": bucket["row"].take(order), "position": np.arange(last - count, last)})
 
-    scattered = _scatter(keyed, buckets).select("bucket", "copy", *_FINGERPRINT, "row")
+    scattered = number_copies(keyed, most).select(drawn, "copy", *FINGERPRINT, "row")
     schema = scattered.select("row", F.col("bucket").alias("position")).schema
     placed = scattered.groupBy("bucket").cogroup(ends.groupBy("bucket")).applyInArrow(shuffle, schema)
     return (
@@ -81,9 +76,3 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     placed = shuffle_into_shards(rows, shards, seed, bucket_bytes)
     placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard", compression="zstd")
     return rows.sparkSession.read.schema(placed.schema).parquet(path).select(*map(quoted, placed.columns))
-
-
-def _scatter(rows: DataFrame, buckets: int) -> DataFrame:
-    """A row for each ``copy``, with its ``bucket``."""
-    numbered = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return numbered.withColumn("bucket", F.pmod(F.xxhash64(*_FINGERPRINT, "copy"), F.lit(buckets)))
