@@ -154,6 +154,21 @@ def test_a_shard_reports_only_the_bins_that_features_have_and_rows_fill():
         assert len(shards.deflate(sums)) <= 100 * (2 * 8 + width / 8) + 16
 
 
+@pytest.mark.parametrize(("weight", "sent_as"), [(1, np.int32), (10_000, np.int64)])
+def test_histograms_are_exact_however_large_their_sums(weight, sent_as):
+    bins, params = np.random.default_rng(0).integers(0, 5, (1000, 1), np.uint8), BoostParams(default_weight=weight)
+    rows = Rows.at(bins, np.arange(1000, dtype=np.uint64), bins[:, 0] % 2, np.zeros(1000), params)
+    ((_, sums),) = Wave(params, 1, 1, np.array([5])).report(rows)
+    expected = [np.bincount(bins[:, 0], part) for part in (rows.slopes.imag, rows.slopes.real)]
+    assert sums.dtype == sent_as and np.array_equal(sums.reshape(-1, 2).T, expected)
+
+
+def test_a_tree_that_samples_no_row_adds_nothing(spark):
+    table = feature_table(spark, learnable_rows(1)[0], [1])
+    nodes = fit_forest(table, BoostParams(trees=12, learning_rate=0.01, max_depth=1, row_share=0.5)).nodes
+    assert set(zip(nodes["cover"], np.sign(nodes["value"]))) == {(0, 0), (1, 1)}
+
+
 def test_bins_are_written_once_and_then_only_margins(spark, forest, rows, monkeypatch):
     written, materialize = [], shards.materialize
     monkeypatch.setattr(boosting, "_WAVES_PER_MARGIN_UPDATE", 1)
