@@ -1,7 +1,7 @@
 """Finding test items in training documents, also where they were edited: seed, join, align.
 
-1. The n-grams of all items are counted over the whole corpus, and each section of an item keeps its rarest as seeds.
-2. Passages around seeds are cut out of the documents and joined to the items by seed.
+1. Every n-gram of an item is a seed. None is left out for being common, since copies are what makes it so.
+2. Passages around nearby pairs of seeds are cut out of the documents and joined to the items by seed.
 3. Smith-Waterman alignment over words scores each passage against each item that it shares two seeds with.
 
 Neither table has to be small. Only a Bloom filter of bounded size is broadcast, to keep most text out of the joins.
@@ -9,14 +9,13 @@ Neither table has to be small. Only a Bloom filter of bounded size is broadcast,
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.alignment import MATCH, best_alignments
@@ -34,24 +33,14 @@ class LeakRule:
 
     A matching word scores 2, and a changed, added or missing one -1. A copy scores as much as ``similarity`` of the
     item would verbatim, but at least as much as ``least_words`` (or a shorter item in full); ``enough_words`` always
-    do. Seeds are the rarest ``seed_share`` of the runs of ``seed_words`` words in each section of an item, ties
-    included, so only a copy that keeps nothing but the commonest phrases of its sections goes unaligned.
+    do. A passage is aligned with every item that it shares two runs of ``seed_words`` words with, which may overlap.
+    A copy edited so densely that it keeps fewer goes unaligned. The rest of the corpus has no bearing on the verdict.
     """
 
     similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 25
     seed_words: int = 3
-    seed_share: float = 0.75
-
-    @property
-    def section_grams(self) -> float:
-        """The most n-grams in a section: so few that any ``enough_words`` in a row hold two seeds.
-
-        An excerpt in the corpus makes its own n-grams commoner than the rest, so rarity over a long item would hide it.
-        """
-        spare = self.enough_words - self.seed_words - 1
-        return max(spare / (2 * (1 - self.seed_share)) // 1, 1) if self.seed_share < 1 else math.inf
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -113,7 +102,7 @@ class _BloomFilter:
 def _copies(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """A row for each passage and item that align well enough."""
     items = settle(_item_words(items, rule))
-    seeds = settle(_rare_seeds(docs, items, rule))
+    seeds = items.select("item", F.explode(F.array_distinct("grams")).alias("seed"))
     length = F.size("item_words")
     # An alignment with a positive score has fewer than two extra words for each word of the item.
     reach = (MATCH + 1) * length
@@ -164,28 +153,6 @@ def _item_words(items: DataFrame, rule: LeakRule) -> DataFrame:
     )
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each ``item`` with each ``seed``: the n-grams of each section that documents and items use least."""
-    grams = items.select("item", F.size("grams").alias("length"), F.posexplode("grams").alias("position", "seed"))
-    wanted = _BloomFilter(grams.select("seed"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            hashes = ngrams(Words.without_punctuation(batch["text"]).hashes(), rule.seed_words).values
-            yield pa.record_batch(list(np.unique(hashes[wanted.find(hashes)], return_counts=True)), ["seed", "uses"])
-
-    in_corpus = docs.select("text").mapInArrow(count, "seed long, uses long")
-    uses = in_corpus.union(grams.select("seed", F.lit(1))).groupBy("seed").agg(F.sum("uses").alias("uses"))
-    sections = F.ceil(F.col("length") / rule.section_grams)
-    section = Window.partitionBy("item", "section")
-    ranked = (
-        grams.join(uses, "seed")
-        .withColumn("section", F.floor(F.col("position") * sections / F.col("length")))
-        .withColumns({"rank": F.rank().over(section.orderBy("uses")), "choices": F.count("*").over(section)})
-    )
-    return ranked.where(F.col("rank") <= F.ceil(F.col("choices") * rule.seed_share)).select("item", "seed").distinct()
-
-
 def _passages(docs: DataFrame, seeds: _BloomFilter, rule: LeakRule, reach: int) -> DataFrame:
     """The words within ``reach`` of each cluster of two or more seeds, with those seeds and their positions."""
 
