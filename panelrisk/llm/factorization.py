@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 
-from panelrisk.llm.arrays import Ragged
+from panelrisk.llm.arrays import Ragged, offsets_of, stretches
 
 _MOMENTUM, _SMOOTHING = 0.8, 0.95
+_CELLS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -17,8 +21,12 @@ class MachineParams:
 
     The absolute penalty on weights and the square one on factors both drive what only fits noise to zero, so that
     the many ordinary words of a long text add nothing to its score. A weight's penalty falls with the evidence that its
-    feature gives alone (Zou, 2006). Factors learn more slowly than weights, since a step in them moves every pair of a
-    long text at once. Rank 0 is an additive model.
+    feature gives alone (Zou, 2006), less what chance gives some of so many. Factors learn more slowly than weights,
+    since a step in them moves every pair of a long text at once. Rank 0 is an additive model.
+
+    Under a square penalty alone, tiny factors on many rare features learn the rows by heart. The absolute penalty
+    ``factor_sparsity`` prevents that. It sets in over the first half of the steps, so that true pairs can grow first.
+    The fewer and longer a feature's rows, the more it pays and the slower its factors move. No feature is left out.
     """
 
     rank: int = 4
@@ -27,9 +35,59 @@ class MachineParams:
     factor_rate: float = 0.05
     weight_penalty: float = 10.0
     factor_penalty: float = 20.0
+    factor_sparsity: float = 3.0
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class FeatureSets(Ragged):
+    """Rows of feature numbers, for repeated sums by row and by feature."""
+
+    threads: int = 1
+
+    @classmethod
+    def of(cls, rows: Ragged) -> FeatureSets:
+        """The same rows."""
+        return rows if isinstance(rows, cls) else cls(rows.values, rows.offsets)
+
+    def by_row(self, tables: Sequence[np.ndarray]) -> np.ndarray:
+        """For each table of an amount per feature, the sum over each row."""
+        return self._sums(self, tables, len(self))
+
+    def by_feature(self, tables: Sequence[np.ndarray], features: int) -> np.ndarray:
+        """For each table of an amount per row, the sum over the rows that hold each feature."""
+        return self._sums(self._holders, tables, features)
+
+    @cached_property
+    def _holders(self) -> Ragged:
+        offsets = offsets_of(np.bincount(self.values))
+        cells = np.left_shift(self.values, 32, dtype=np.int64)
+        cells |= np.arange(len(self), dtype=np.int32).repeat(self.lengths)
+        cells.sort()
+        return Ragged(cells.astype(np.int32), offsets)
+
+    def _sums(self, groups: Ragged, tables: Sequence[np.ndarray], size: int) -> np.ndarray:
+        sums, filled = np.zeros((len(tables), size)), np.flatnonzero(groups.lengths > 0)
+        offsets = np.append(groups.offsets[filled], groups.offsets[-1])
+        nonzero = [(total, table.astype(float)) for total, table in zip(sums, tables) if table.any()]
+
+        def add(stretch: tuple[int, int]) -> None:
+            first, last = stretch
+            members = groups.values[offsets[first] : offsets[last]].astype(np.intp)
+            starts = offsets[first:last] - offsets[first]
+            for total, table in nonzero:
+                total[filled[first:last]] = np.add.reduceat(table.take(members), starts)
+
+        with ThreadPoolExecutor(self.threads) as pool:
+            list(pool.map(add, stretches(offsets, _CELLS_AT_ONCE)))
+        return sums
+
+
+# A measure turns rows and their labels into arrays, and a sample adds a measure up over all its rows.
+Measure = Callable[[FeatureSets, np.ndarray], list[np.ndarray]]
+Sample = Callable[[Measure], list[np.ndarray]]
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """Log-odds are a bias, a weight for each feature present, and the product of the factors of each pair."""
@@ -40,65 +98,77 @@ class FactorizationMachine:
 
     def probabilities(self, rows: Ragged) -> np.ndarray:
         """The chance of class 1 for each set of feature numbers."""
-        return self._forward(rows)[0]
+        return self._forward(FeatureSets.of(rows))[0]
 
     def gradients(self, rows: Ragged, labels: np.ndarray, importance: np.ndarray) -> list[np.ndarray]:
         """The slopes of the weighted log loss along the bias, the weights and the factors."""
+        rows = FeatureSets.of(rows)
         chances, sums = self._forward(rows)
         errors = importance * (chances - labels)
+        slopes = rows.by_feature([errors, *(errors * sums)], len(self.weights))
+        slopes[1:] -= self.factors * slopes[0]
+        return [errors.sum(keepdims=True), slopes[0], slopes[1:]]
 
-        def by_feature(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(rows.values, amounts.repeat(rows.lengths), len(self.weights)).astype(float)
+    def _forward(self, rows: FeatureSets) -> tuple[np.ndarray, np.ndarray]:
+        own_terms = self.weights - np.einsum("ij,ij->j", self.factors, self.factors) / 2
+        sums = rows.by_row([own_terms, *self.factors])
+        margins = self.bias + sums[0] + (sums[1:] ** 2).sum(axis=0) / 2
+        return np.exp(-np.logaddexp(0, -margins)), sums[1:]
 
-        linear = by_feature(errors)
-        pairwise = np.reshape([by_feature(errors * total) for total in sums], self.factors.shape)
-        return [errors.sum(keepdims=True), linear, pairwise - self.factors * linear]
 
-    def _forward(self, rows: Ragged) -> tuple[np.ndarray, list[np.ndarray]]:
-        owners, own_terms = rows.owners, self.weights - (self.factors**2).sum(axis=0) / 2
-        linear, *sums = (np.bincount(owners, each[rows.values], len(rows)) for each in (own_terms, *self.factors))
-        margins = self.bias + linear + sum(total**2 for total in sums) / 2
-        return np.exp(-np.logaddexp(0, -margins)), sums
-
-
-def fit_machine(rows: Ragged, labels: np.ndarray, features: int, params: MachineParams) -> FactorizationMachine:
+def fit_machine(sample: Sample, features: int, params: MachineParams) -> FactorizationMachine:
     """Minimise the penalised log loss by proximal Adam steps, with both classes weighing the same.
 
     If a class is absent there is nothing to tell apart, and every row gets the smoothed share of class 1.
     """
-    counts = np.bincount(labels, minlength=2)
+
+    def census(rows: FeatureSets, labels: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(labels, minlength=2), *rows.by_feature([1 - labels, labels, rows.lengths], features)]
+
+    counts, *present, lengths = sample(census)
     if not counts.all():
         bias = np.log((counts[1:] + 1) / (counts[0] + 1))
         return FactorizationMachine(bias, np.zeros(features), np.zeros((0, features)))
 
-    factors = np.random.default_rng(params.seed).normal(0, 0.01, (params.rank, features))
-    machine = FactorizationMachine(np.zeros(1), np.zeros(features), factors)
-    parts = machine.bias, machine.weights, machine.factors
+    factors = np.random.default_rng(params.seed).normal(0, 0.01, (params.rank, features)).astype(np.float32)
+    machine = FactorizationMachine(np.zeros(1), np.zeros(features, np.float32), factors)
+    parts = machine.bias, machine.weights, *machine.factors
     means, squares = ([np.zeros_like(part) for part in parts] for _ in range(2))
-    rates = params.weight_rate, params.weight_rate, params.factor_rate
-    importance = (len(labels) / 2 / counts)[labels]
-    penalties = params.weight_penalty / (1 + _evidence(rows, labels, features)) ** 2
-
-    for step in range(1, params.steps + 1):
-        fading, strides = min(1, 2 - 2 * (step - 1) / params.steps), []
-        slopes = machine.gradients(rows, labels, importance)
-        for part, rate, mean, square, slope in zip(parts, rates, means, squares, slopes):
-            mean += (1 - _MOMENTUM) * (slope - mean)
-            square += (1 - _SMOOTHING) * (slope**2 - square)
-            strides.append(fading * rate / (np.sqrt(square / (1 - _SMOOTHING**step)) + 1))
-            part -= strides[-1] * mean / (1 - _MOMENTUM**step)
-        shrinkage = strides[1] * penalties
-        machine.weights[:] -= machine.weights.clip(-shrinkage, shrinkage)
-        machine.factors[:] /= 1 + strides[2] * params.factor_penalty
+    importance = counts.sum() / 2 / counts
+    evidence = np.maximum(_evidence(np.array(present), counts[:, None]) - np.log(counts.sum()) / 2, 0)
+    uses = np.maximum(sum(present), 1)
+    lengths = np.maximum(lengths / uses, 1)
+    crowding = 1 + lengths / uses
+    penalties, damping = np.float32([params.weight_penalty / (1 + evidence) ** 2, np.sqrt(lengths)])
+    sparsities, factor_rates = np.float32([params.factor_sparsity * np.sqrt(crowding), params.factor_rate / crowding])
+
+    def descend(step: int, part: np.ndarray, mean: np.ndarray, square: np.ndarray, slope: np.ndarray, rule: tuple):
+        rate, damping, absolute_penalty, square_penalty = rule
+        if not (part.any() or slope.any()):
+            return
+        slope = slope.astype(part.dtype)
+        mean += (1 - _MOMENTUM) * (slope - mean)
+        square += (1 - _SMOOTHING) * (slope**2 - square)
+        fading = min(1, 2 - 2 * (step - 1) / params.steps)
+        stride = fading * rate / (np.sqrt(square / (1 - _SMOOTHING**step)) + damping)
+        part -= stride * mean / (1 - _MOMENTUM**step)
+        part /= 1 + stride * square_penalty
+        np.copysign(np.maximum(np.abs(part) - stride * absolute_penalty, 0), part, out=part)
+
+    with ThreadPoolExecutor(len(parts)) as pool:
+        for step in range(1, params.steps + 1):
+            bias, weights, factors = sample(lambda rows, labels: machine.gradients(rows, labels, importance[labels]))
+            sparsity = sparsities * min(1, 2 * step / params.steps)
+            rules = [(params.weight_rate, 1, 0, 0), (params.weight_rate, damping, penalties, 0)]
+            rules += [(factor_rates, 1, sparsity, params.factor_penalty)] * params.rank
+            list(pool.map(partial(descend, step), parts, means, squares, (bias, weights, *factors), rules))
     return machine
 
 
-def _evidence(rows: Ragged, labels: np.ndarray, features: int) -> np.ndarray:
-    """How much knowing each feature alone raises the log likelihood of the labels."""
+def _evidence(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much knowing each feature alone raises the log likelihood of the labels, from its rows in each class."""
 
     def likelihood(counts: np.ndarray) -> np.ndarray:
         return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
 
-    totals = np.bincount(labels)[:, None]
-    present = np.bincount(labels[rows.owners] * features + rows.values, minlength=2 * features).reshape(2, features)
     return likelihood(present) + likelihood(totals - present) - likelihood(totals)

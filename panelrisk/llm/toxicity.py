@@ -2,65 +2,79 @@
 
 Besides a weight per term the model learns one for every pair of terms, so it can reject an insult beside the
 mention of a group although each is harmless alone. A term is a word or its stem, the first few bytes, which carries
-what was learned over to other forms of the word.
+what was learned over to other forms of the word. Every term is hashed into a table of fixed size and takes part in
+the fit, whether or not it says anything alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import Ragged, small_batches
-from panelrisk.llm.factorization import FactorizationMachine, MachineParams, fit_machine
+from panelrisk.llm.arrays import Ragged, run_offsets, small_batches
+from panelrisk.llm.factorization import FactorizationMachine, FeatureSets, MachineParams, Measure, Sample, fit_machine
 from panelrisk.llm.frames import settle
 from panelrisk.llm.words import Words
 
 THRESHOLD = 0.7
-_FILTER_SLOTS = 1 << 18
+_THREADS = 4
+# Multiples of this add up without rounding, so the order in which blocks are summed does not matter.
+_GRAIN = 2.0**-24
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
     """How a model is learned.
 
-    The fit sees at most ``rows_per_class`` labelled documents of each class, drawn by a hash of their ids, and of
-    their terms the ``max_terms`` that tell most about the class. These two bound what is broadcast and collected.
+    The fit sees at most ``rows_per_class`` labelled documents of each class, drawn by a hash of their ids, with all
+    their terms, hashed into ``slots`` places. A sample of up to ``collected_terms`` terms, counted once per document,
+    is collected. A larger one stays on the executors, which sum the gradients of every step.
     """
 
     rows_per_class: int = 20_000
-    max_terms: int = 2048
+    slots: int = 1 << 20
     stem_bytes: int = 4
     machine: MachineParams = MachineParams()
+    collected_terms: int = 1 << 24
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The sorted hashes of the terms that a model knows."""
+    """Of the ``slots`` that terms are hashed into, those ``known`` to a model, in the order of its features."""
 
-    hashes: np.ndarray
+    known: np.ndarray
+    slots: int
     stem_bytes: int
 
     def present(self, texts: pa.Array) -> Ragged:
-        """For each text, the numbers of the known terms in it."""
-        possible = np.zeros(_FILTER_SLOTS, bool)
-        possible[self.hashes & (_FILTER_SLOTS - 1)] = True
+        """For each text, the numbers of the known slots that its terms fall into."""
         found = []
         for terms in _terms(texts, self.stem_bytes):
-            terms = terms.where(possible[terms.values & (_FILTER_SLOTS - 1)])
-            numbers = self.hashes.searchsorted(terms.values)
-            found.append((terms.owners << 32 | numbers)[self.hashes.take(numbers, mode="clip") == terms.values])
-        cells = np.unique(np.concatenate(found))
-        return Ragged(cells & 0xFFFFFFFF, (cells >> 32).searchsorted(np.arange(len(texts) + 1)))
+            numbers = self._numbers[terms.values % self.slots]
+            terms = Ragged(numbers, terms.offsets).where(numbers >= 0)
+            found.append(terms.owners << 32 | terms.values)
+        cells = np.sort(np.concatenate(found))
+        cells = cells[run_offsets(cells)[:-1]]
+        return Ragged(cells.astype(np.int32), (cells >> 32).searchsorted(np.arange(len(texts) + 1)))
+
+    @cached_property
+    def _numbers(self) -> np.ndarray:
+        numbers = np.full(self.slots, -1, np.int32)
+        numbers[self.known] = np.arange(len(self.known))
+        return numbers
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. Its size is bounded by ``max_terms``, and it travels with the tasks."""
+    """A fitted model. Its size is bounded by ``slots``, and it travels with the tasks."""
 
     terms: Terms
     machine: FactorizationMachine
@@ -84,15 +98,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     there are none at all. Other columns are ignored. Row order and partitioning do not bear on the model.
     """
     examples = settle(_examples(docs, labels, params))
-    terms = Terms(_telling_terms(examples, params), params.stem_bytes)
+    terms = Terms(_filled_slots(examples, params), params.slots, params.stem_bytes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             yield batch.drop_columns("text").append_column("terms", terms.present(batch["text"]).to_lists())
 
-    sample = examples.mapInArrow(encode, "doc_id long, toxic int, terms array<long>").toArrow().sort_by("doc_id")
-    rows, classes = Ragged.of_lists(sample["terms"]), sample["toxic"].to_numpy()
-    return ToxicityModel(terms, fit_machine(rows, classes, len(terms.hashes), params.machine))
+    encoded = settle(examples.mapInArrow(encode, "doc_id long, toxic int, terms array<int>"))
+    with _sample(encoded, params.collected_terms) as sample:
+        machine = fit_machine(sample, len(terms.known), params.machine)
+    # A slot whose weight and factors all came out as zero adds nothing to any score.
+    used = (machine.weights != 0) | machine.factors.any(axis=0)
+    machine = replace(machine, weights=machine.weights[used], factors=machine.factors[:, used])
+    return ToxicityModel(replace(terms, known=terms.known[used]), machine)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -119,29 +137,55 @@ def _examples(docs: DataFrame, labels: DataFrame, params: ToxicityParams) -> Dat
     return docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
-def _telling_terms(examples: DataFrame, params: ToxicityParams) -> np.ndarray:
-    """The terms, seen twice or more, whose presence leaves the least entropy in the class."""
+def _filled_slots(examples: DataFrame, params: ToxicityParams) -> np.ndarray:
+    """The slots that any term of the examples falls into, in ascending order."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 1 << 22):
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = np.zeros(params.slots, bool)
+        for batch in small_batches(batches, "text"):
             for terms in _terms(batch["text"], params.stem_bytes):
-                sets = terms.as_sets()
-                values, numbers, texts = np.unique(sets.values, return_inverse=True, return_counts=True)
-                toxic = np.bincount(numbers[batch["toxic"].to_numpy()[sets.owners] == 1], minlength=len(values))
-                yield pa.record_batch({"term": values, "clean": texts - toxic, "toxic": toxic})
-
-    def entropy(*counts: Column) -> Column:
-        first, second, both = (each * F.log(F.greatest(each, F.lit(1))) for each in (*counts, counts[0] + counts[1]))
-        return both - first - second
-
-    totals = dict(examples.groupBy("toxic").count().collect())
-    clean, toxic = F.col("clean"), F.col("toxic")
-    best = (
-        examples.mapInArrow(count, "term long, clean long, toxic long")
-        .groupBy("term")
-        .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
-        .where(clean + toxic > 1)
-        .orderBy(entropy(clean, toxic) + entropy(totals.get(0, 0) - clean, totals.get(1, 0) - toxic), "term")
-        .limit(params.max_terms)
+                filled[terms.values % params.slots] = True
+        yield pa.record_batch({"slot": np.flatnonzero(filled)})
+
+    return np.sort(examples.mapInArrow(fill, "slot long").distinct().toArrow()["slot"].to_numpy())
+
+
+@contextmanager
+def _sample(encoded: DataFrame, collected_terms: int) -> Iterator[Sample]:
+    """Sums over the encoded examples: collected if they are few enough, else in blocks cached on the executors."""
+    size = encoded.agg(F.sum(F.size("terms"))).first()[0] or 0
+    if size <= collected_terms:
+        table = encoded.toArrow().sort_by("doc_id")
+        rows = replace(FeatureSets.of_lists(table["terms"]), threads=_THREADS)
+        yield lambda measure: measure(rows, table["toxic"].to_numpy())
+        return
+
+    def unpack(block: Row) -> tuple[FeatureSets, np.ndarray]:
+        _, classes, terms = zip(*block.examples)
+        return FeatureSets.of_lists(pa.array(terms, pa.list_(pa.int32()))), np.array(classes)
+
+    def total(measure: Measure) -> list[np.ndarray]:
+        # Each step sends a whole model, which is released at once so that the steps do not pile up.
+        sent = context.broadcast(cloudpickle.dumps(measure))
+
+        def measured(block: tuple[FeatureSets, np.ndarray]) -> list[np.ndarray]:
+            return [np.rint(part / _GRAIN) * _GRAIN for part in cloudpickle.loads(sent.value)(*block)]
+
+        try:
+            return blocks.map(measured).treeReduce(lambda some, others: list(map(np.add, some, others)))
+        finally:
+            sent.destroy()
+
+    # Tasks share their executor's memory, so a block is about a quarter of what may be collected.
+    context, count = encoded.sparkSession.sparkContext, 4 * size // max(collected_terms, 1)
+    blocks = (
+        encoded.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "toxic", "terms"))).alias("examples"))
+        .repartition(min(count, context.defaultParallelism))
+        .rdd.map(unpack)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return np.array(sorted(row.term for row in best.collect()), np.int64)
+    try:
+        yield total
+    finally:
+        blocks.unpersist()

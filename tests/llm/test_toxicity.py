@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelrisk.llm.arrays import Ragged
@@ -59,14 +60,53 @@ def test_pairs_are_learned_that_no_additive_model_can_see(spark):
     assert accuracy(4) > 0.97 and accuracy(0) < 0.6
 
 
+def paired_corpus(size: int, words: int) -> tuple[list[tuple], list[tuple]]:
+    """Texts out of 20,000 words and their labels. Each insult and group is toxic in exactly half of its texts."""
+    rows, labels = [], []
+    for doc_id in range(size):
+        insult, group = doc_id % 2, doc_id // 2 % 2
+        text = [("blarg", "snork")[insult], *prose(words, doc_id, 20_000), ("zibs", "wugs")[group]]
+        rows.append((doc_id, " ".join(text)))
+        labels.append((doc_id, int(insult == group)))
+    return rows, labels
+
+
+@pytest.mark.parametrize("words", [30, 300])
+def test_pairs_are_learned_among_thousands_of_words_that_say_more_alone(spark, words):
+    rows, labels = paired_corpus(1600, words)
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, local_table(spark, labels[:1200], LABELS))
+    scores = dict(docs.select("doc_id", model.score("text")).collect())
+    accuracy = np.mean([(scores[doc_id] >= 0.7) == toxic for doc_id, toxic in labels[1200:]])
+    assert accuracy > 0.97
+
+
+def test_the_table_bounds_the_model_and_every_term_has_a_slot(spark):
+    rows, labels = paired_corpus(100, 30)
+    params = ToxicityParams(slots=50, machine=MachineParams(steps=5, weight_penalty=0))
+    model = fit_toxicity(documents(spark, rows), local_table(spark, labels, LABELS), params)
+    assert len(model.machine.weights) == 50
+    assert model.terms.present(pa.array(prose(1000, 1))).lengths.all()
+
+
+def test_a_sample_too_large_to_collect_gives_the_same_model(spark):
+    rows, labels = paired_corpus(200, 30)
+    docs, known = documents(spark, rows), local_table(spark, labels, LABELS)
+    machine = MachineParams(steps=6, factor_sparsity=0)
+    collected = fit_toxicity(docs, known, ToxicityParams(machine=machine))
+    spread = fit_toxicity(docs, known, ToxicityParams(machine=machine, collected_terms=6000))
+    assert np.array_equal(spread.terms.known, collected.terms.known) and collected.machine.factors.any()
+    assert spread.machine.weights == pytest.approx(collected.machine.weights, abs=1e-5)
+    assert spread.machine.factors == pytest.approx(collected.machine.factors, abs=1e-5)
+
+
 def test_odd_rows_a_bounded_sample_and_the_end_of_a_long_text(spark):
     rows = [(i, " ".join(prose(40, i) + ["Blarg!"] * (i % 5 == 0))) for i in range(500)]
     rows += [(None, "blarg"), (1, None), rows[0], (500, "")]
     labels = [(i, int(i % 5 == 0)) for i in range(500)] + [(0, 0), (None, 1), (2, None), (3, 7), (500, 0), (900, 1)]
     docs, known = documents(spark, rows), with_clashes(local_table(spark, labels, LABELS))
-    params = ToxicityParams(rows_per_class=80, max_terms=50)
+    params = ToxicityParams(rows_per_class=80)
     model = fit_toxicity(docs, known, params)
-    assert len(model.terms.hashes) == 50
     assert np.array_equal(model.machine.weights, fit_toxicity(docs.repartition(7), known, params).machine.weights)
 
     long = " ".join(prose(200_000, 1))
