@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -33,7 +34,9 @@ class LeakRule:
 
     A matching word scores 2, and a changed, added or missing one -1. A copy scores as much as ``similarity`` of the
     item would verbatim, but at least as much as ``least_words`` (or a shorter item in full); ``enough_words`` always
-    do. A passage is aligned with every item that it shares two runs of ``seed_words`` words with, which may overlap.
+    do. So does an unbroken verbatim run of ``run_words``, whatever the length of the item.
+
+    A passage is aligned with every item that it shares two runs of ``seed_words`` words with, which may overlap.
     A copy edited so densely that it keeps fewer goes unaligned. The rest of the corpus has no bearing on the verdict.
     """
 
@@ -41,6 +44,11 @@ class LeakRule:
     least_words: int = 8
     enough_words: int = 25
     seed_words: int = 3
+    run_words: int = 13
+
+    def __post_init__(self) -> None:
+        if self.run_words <= self.seed_words:
+            raise ValueError("run_words must exceed seed_words, so that every such run holds two seeds")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -100,7 +108,7 @@ class _BloomFilter:
 
 
 def _copies(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """A row for each passage and item that align well enough."""
+    """A row for each passage and item that align well enough or share a long verbatim run."""
     items = settle(_item_words(items, rule))
     seeds = items.select("item", F.explode(F.array_distinct("grams")).alias("seed"))
     length = F.size("item_words")
@@ -125,13 +133,14 @@ def _copies(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         .select(*_PASSAGE, "item", "item_id", "item_words", "words")
         .sortWithinPartitions("item")
         .mapInArrow(
-            _align,
-            f"{DOCUMENT_KEY_SCHEMA}, item long, item_id long, length long, score long, start_word long, end_word long",
+            partial(_align, run_words=rule.run_words),
+            f"{DOCUMENT_KEY_SCHEMA}, item long, item_id long, length long, score long, has_run boolean, "
+            "start_word long, end_word long",
         )
     )
     matched, length = F.col("score") / MATCH, F.col("length")
     needed = F.least(F.greatest(length * rule.similarity, F.lit(rule.least_words)), length, F.lit(rule.enough_words))
-    return aligned.where(matched >= needed).withColumn("similarity", matched / length)
+    return aligned.where((matched >= needed) | F.col("has_run")).withColumn("similarity", matched / length)
 
 
 def _item_words(items: DataFrame, rule: LeakRule) -> DataFrame:
@@ -181,14 +190,22 @@ def _passages(docs: DataFrame, seeds: _BloomFilter, rule: LeakRule, reach: int)
     return docs.select(*DOCUMENT_KEY, "text").mapInArrow(cut, schema)
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _share_a_run(item: np.ndarray, passages: Ragged, words: int) -> np.ndarray:
+    """Whether each passage holds so many words of the item in a row, be it outside its best alignment."""
+    runs, wanted = ngrams(passages, words), np.sort(ngrams(Ragged(item, np.array([0, len(item)])), words).values)
+    return runs.where(wanted.take(wanted.searchsorted(runs.values), mode="clip") == runs.values).lengths > 0
+
+
+def _align(batches: Iterator[pa.RecordBatch], run_words: int) -> Iterator[pa.RecordBatch]:
     """Align neighbouring passages of one item together, in tables of bounded width."""
     for batch in batches:
         tables = run_offsets(batch["item"].to_numpy(), Ragged.of_lists(batch["words"]).offsets[:-1] // _TABLE_WIDTH)
         for first, last in pairwise(tables.tolist()):
             pairs = batch.slice(first, last - first)
             item, skipped = pairs["item_words"][0].values.to_numpy(), pairs["start"].to_numpy()
-            scores, starts, ends = best_alignments(item, Ragged.of_lists(pairs["words"]))
+            passages = Ragged.of_lists(pairs["words"])
+            scores, starts, ends = best_alignments(item, passages)
             columns = {name: pairs[name] for name in (*DOCUMENT_KEY, "item", "item_id")}
             columns |= {"length": np.full(len(pairs), len(item)), "score": scores}
+            columns |= {"has_run": _share_a_run(item, passages, run_words)}
             yield pa.record_batch(columns | {"start_word": skipped + starts, "end_word": skipped + ends})
