@@ -17,6 +17,9 @@ from panelrisk.sources.artifacts import read_manifest, write_manifest
 from panelrisk.sources.tables import collect_at_most
 from panelrisk.spec import KEY, LABEL, PanelSpec
 
+# About how many levels of one categorical a customer goes through. It only sizes tasks.
+LEVELS_HELD = 2
+
 
 def level_text(level: str | float) -> str:
     """A level as it stands in feature names: text unchanged, the code 6 as ``6_0``."""
@@ -142,8 +145,9 @@ def response_rates(statements: DataFrame, spec: PanelSpec, vocabulary: Vocabular
             .agg(F.expr("map_from_entries(collect_list(struct(slot, counts))) AS counts"))
         )
 
+    recent = in_last_months(statements, spec.as_of, max(spec.horizons))
     return (
-        per_customer(in_last_months(statements, spec.as_of, max(spec.horizons)), count_levels)
+        per_customer(recent, count_levels, 1 + LEVELS_HELD * len(vocabulary.levels))
         .where(f"counts[{every_statement}].in_{spec.active_months}m > 0")
         .select(KEY, "counts", F.posexplode(constant_array(vocabulary.dummies, "string")).alias("slot", "dummy"))
         .selectExpr(KEY, "dummy", *responses)
@@ -158,7 +162,7 @@ def level_outcomes(statements: DataFrame, spec: PanelSpec) -> DataFrame:
         return _levels(recent, spec, [KEY]).distinct().join(active_customers(rows, spec), KEY)
 
     outcomes = (
-        per_customer(up_to_cutoff(statements, spec.cutoff), labelled_levels)
+        per_customer(up_to_cutoff(statements, spec.cutoff), labelled_levels, 1 + LEVELS_HELD * len(spec.categoricals))
         .groupBy("slot", "code", "text")
         .agg(
             F.count("*").alias("customers"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import constant_array, quoted
 from panelrisk.functions.dates import days_between
-from panelrisk.operators.encoding import Vocabulary
+from panelrisk.operators.encoding import LEVELS_HELD, Vocabulary
 from panelrisk.operators.feature_table import FEATURES, FeatureTable
 from panelrisk.operators.panel import LABEL_ORDER, first_label, label_of, up_to_cutoff
 from panelrisk.operators.skew import per_customer
@@ -80,7 +80,7 @@ def _summarised_series(
             .agg(F.expr("sort_array(collect_list(struct(slot, stats, rows))) AS series"))
         )
 
-    return per_customer(up_to_cutoff(statements, spec.cutoff), aggregate)
+    return per_customer(up_to_cutoff(statements, spec.cutoff), aggregate, len(values) + LEVELS_HELD * len(marks))
 
 
 def _seen_in(spec: PanelSpec, months: int) -> Column:

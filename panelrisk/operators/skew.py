@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ POOLED_ROWS = 20_000
 MAX_POOLED_ACCOUNTS = 10_000
 _SAMPLED_ROWS_PER_ACCOUNT = 100
 
+# What a task may hold while it aggregates, and about what one group of statistics takes there.
+TASK_BYTES = 256 * 2**20
+GROUP_BYTES = 1536
+
 BROADCAST_BYTES = 32 * 2**20
 _SALT = "_salt"
 
@@ -30,19 +35,33 @@ def pooled_accounts(statements: DataFrame) -> list:
     return [row[KEY] for row in largest.limit(MAX_POOLED_ACCOUNTS).collect()]
 
 
-def per_customer(statements: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def customer_partitions(rows: DataFrame, customer_bytes: int) -> int | None:
+    """Enough partitions to keep each within ``TASK_BYTES``, in whole turns of the cores; None if any number will do.
+
+    Adaptive execution goes by the compressed size of a shuffle, which says little about what a task makes of it.
+    """
+    needed = rows.agg(F.approx_count_distinct(KEY)).first()[0] * customer_bytes / TASK_BYTES
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * ceil(needed / cores) if needed > 1 else None
+
+
+def per_customer(statements: DataFrame, aggregate: Callable[[DataFrame], DataFrame], groups: int = 1) -> DataFrame:
     """Apply an aggregation by customer whose state is far larger than a statement.
 
     An ordinary customer has a dozen statements, often in a dozen files. Aggregating before the shuffle would
     then send kilobytes of state for each short row, so the rows are shuffled as they are, once, and every
     grouping inside ``aggregate`` reuses that partitioning. Pooled accounts take the opposite way: they are
     aggregated where they lie and only their partial results are shuffled. No row may lack its customer.
+
+    ``groups`` says about how many groups ``aggregate`` forms for a customer. The number of tasks follows from it,
+    so that their state stays in memory however many customers there are.
     """
-    pooled = pooled_accounts(statements)
+    pooled, partitions = pooled_accounts(statements), customer_partitions(statements, groups * GROUP_BYTES)
+    partitioning = (partitions, KEY) if partitions else (KEY,)
     if not pooled:
-        return aggregate(statements.repartition(KEY))
+        return aggregate(statements.repartition(*partitioning))
     is_pooled = F.col(KEY).isin(pooled)
-    ordinary = aggregate(statements.where(~is_pooled).repartition(KEY))
+    ordinary = aggregate(statements.where(~is_pooled).repartition(*partitioning))
     return ordinary.union(aggregate(statements.where(is_pooled)))
 
 

@@ -7,11 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelrisk.models import shards
 from panelrisk.models.binning import BinnedRows
 from panelrisk.models.params import BoostParams
-from tests.helpers import feature_table, learnable_rows
+from panelrisk.operators import skew
+from panelrisk.operators.encoding import Vocabulary
+from panelrisk.operators.features import feature_matrix
+from panelrisk.spec import PanelSpec
+from tests.helpers import assert_same_table, feature_table, learnable_rows
 
 SHORT_FIT = BoostParams(trees=3, max_depth=2, row_share=0.7)
 
@@ -42,3 +47,31 @@ def test_sums_are_sent_exactly_and_without_their_unused_bytes():
     assert len(shards.deflate(sums)) < 3.1 * len(sums)
     for values in (sums, np.array([-(2**63), 0, 2**63 - 1]), np.array([-0.0, np.nan, 1e-300]), np.zeros(9)):
         assert shards._inflate(shards.deflate(values), values.dtype.str).tobytes() == values.tobytes()
+
+
+@pytest.fixture(scope="module")
+def panel(spark):
+    """Six made-up statements for each of 300 customers."""
+    statements = spark.range(1800, numPartitions=2).selectExpr(
+        "string(id % 300) AS customer_id",
+        "add_months(DATE '2018-03-15', -int(id DIV 300 + id % 5)) AS s_2",
+        "double(id % 17) AS b_15",
+        "double(nullif(id % 7, 0)) AS s_18",
+        "double(id % 11 % 3) AS d_68",
+        "int(id % 2) AS target",
+    )
+    return statements, PanelSpec.of(statements.schema)
+
+
+def assert_tasks_follow_the_state(build, groups: int, monkeypatch) -> None:
+    """With room for 20 customers in a task, none gets many more, and the rows stay the same."""
+    expected = build().toArrow()
+    monkeypatch.setattr(skew, "TASK_BYTES", 20 * groups * skew.GROUP_BYTES)
+    placed = build().withColumn("task", F.spark_partition_id()).toArrow()
+    assert placed.to_pandas().groupby("task").customer_id.nunique().max() <= 35
+    assert_same_table(placed.drop_columns("task"), expected)
+
+
+def test_a_task_builds_the_features_of_a_bounded_number_of_customers(panel, monkeypatch):
+    vocabulary = Vocabulary.fit(*panel)
+    assert_tasks_follow_the_state(lambda: feature_matrix(*panel, vocabulary).to_rows(), 7, monkeypatch)
