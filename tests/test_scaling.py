@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelrisk.models import shards
+from panelrisk.models import boosting, shards
 from panelrisk.models.binning import BinnedRows
 from panelrisk.models.params import BoostParams
 from panelrisk.operators import skew
@@ -75,3 +75,11 @@ def assert_tasks_follow_the_state(build, groups: int, monkeypatch) -> None:
 def test_a_task_builds_the_features_of_a_bounded_number_of_customers(panel, monkeypatch):
     vocabulary = Vocabulary.fit(*panel)
     assert_tasks_follow_the_state(lambda: feature_matrix(*panel, vocabulary).to_rows(), 7, monkeypatch)
+
+
+def test_more_shards_do_not_mean_more_reports(binned, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 100)
+    with boosting._shard(binned, models=1, cores=3) as placed:
+        total = placed.total(lambda shard: [((0,), np.array([1, len(shard), len(shard) > 150]))])
+        assert placed.rows.rdd.getNumPartitions() == 3
+    assert total[(0,)].tolist() == [12, 1200, 0]
