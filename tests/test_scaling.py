@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -83,3 +84,18 @@ def test_more_shards_do_not_mean_more_reports(binned, monkeypatch):
         total = placed.total(lambda shard: [((0,), np.array([1, len(shard), len(shard) > 150]))])
         assert placed.rows.rdd.getNumPartitions() == 3
     assert total[(0,)].tolist() == [12, 1200, 0]
+
+
+def test_cores_divide_the_models_before_the_rows_and_fit_the_same_trees(binned, monkeypatch):
+    def fitted() -> list[bytes]:
+        wanted = [SHORT_FIT, replace(SHORT_FIT, default_weight=5)]
+        (forests,) = boosting.grow_forests(binned, wanted, cores=4)
+        return [forests[params].nodes.tobytes() for params in wanted]
+
+    expected = fitted()
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 300)
+    monkeypatch.setattr(boosting, "_MIN_CELLS_PER_COPY", 1)
+    monkeypatch.setattr(boosting, "_WAVES_PER_MARGIN_UPDATE", 1)
+    with boosting._shard(binned, models=2, cores=4) as placed:
+        assert (placed.count, placed.copies, placed.reporters) == (4, 2, 2)
+    assert fitted() == expected
