@@ -45,7 +45,7 @@ class FeatureTable:
     def store(self, folder: str, **details) -> FeatureTable:
         """Write the rows, the names and any further details, and return the table as written."""
         # Parquet would build a dictionary of the feature values only to find it too large.
-        written = store_table(self.rows, f"{folder}/rows", **{"parquet.enable.dictionary": False})
+        written = store_table(self.rows, f"{folder}/rows", compression="zstd", **{"parquet.enable.dictionary": False})
         write_manifest(self.rows.sparkSession, folder, {"features": self.names, **details})
         return FeatureTable(written, self.names)
 

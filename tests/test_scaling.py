@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,10 @@ def test_cores_divide_the_models_before_the_rows_and_fit_the_same_trees(binned,
     with boosting._shard(binned, models=2, cores=4) as placed:
         assert (placed.count, placed.copies, placed.reporters) == (4, 2, 2)
     assert fitted() == expected
+
+
+def test_a_stored_matrix_is_compressed_with_zstd(spark, tmp_path):
+    table = feature_table(spark, *learnable_rows(50))
+    assert_same_table(table.store(str(tmp_path)).rows, table.rows)
+    groups = [pq.read_metadata(path) for path in tmp_path.glob("rows/*.parquet")]
+    assert {own.row_group(0).column(0).compression for own in groups if own.num_rows} == {"ZSTD"}
