@@ -33,6 +33,8 @@ def pairwise_correlations(table: FeatureTable) -> DataFrame:
     """``feature_a`` before ``feature_b``, their common ``customers``, and their ``correlation`` if it is defined."""
     names = sorted(table.names)
     order, stripe = table.positions(names), max(1, _PAIRS_PER_SCAN // len(names))
+    # Every task sends the moments of all pairs, so the tasks follow the cores and not the table's partitions.
+    vectors = table.rows.select(FEATURES).coalesce(2 * table.rows.sparkSession.sparkContext.defaultParallelism)
 
     def partial_moments(first: int) -> DataFrame:
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +47,7 @@ def pairwise_correlations(table: FeatureTable) -> DataFrame:
             for slot in range(0 if total is None else total.shape[1]):
                 yield pa.record_batch({"a": [first + slot], "moments": as_vectors(total[:, slot].reshape(1, -1))})
 
-        return table.rows.select(FEATURES).mapInArrow(summarise, "a long, moments array<double>")
+        return vectors.mapInArrow(summarise, "a long, moments array<double>")
 
     def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((_MOMENTS, len(names)))

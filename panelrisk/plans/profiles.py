@@ -14,7 +14,7 @@ from panelrisk.operators.profile import describe, holdout_shift, sketch_cohorts,
 from panelrisk.operators.statistics import name_slots, stacked, with_every_slot
 from panelrisk.plans.inputs import saved_splits
 from panelrisk.sources.tables import read_panel
-from panelrisk.sources.workspace import materialize
+from panelrisk.sources.workspace import materialize, output_folder
 from panelrisk.spec import DATE, LABEL
 
 
@@ -98,4 +98,5 @@ def feature_matrix_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of features of the full matrix, to show which of them repeat each other."""
     statements, spec = read_panel(spark, data_dir)
-    return pairwise_correlations(feature_matrix(statements, spec, Vocabulary.fit(statements, spec)).apply(materialize))
+    matrix = feature_matrix(statements, spec, Vocabulary.fit(statements, spec))
+    return pairwise_correlations(matrix.store(f"{output_folder(spark, 'feature_correlations')}/feature_matrix"))

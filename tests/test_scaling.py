@@ -15,10 +15,11 @@ from panelrisk.models import boosting, shards
 from panelrisk.models.binning import BinnedRows
 from panelrisk.models.params import BoostParams
 from panelrisk.operators import skew
+from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary
 from panelrisk.operators.features import feature_matrix
 from panelrisk.spec import PanelSpec
-from tests.helpers import assert_same_table, feature_table, learnable_rows
+from tests.helpers import assert_same_table, feature_table, learnable_rows, physical_plan
 
 SHORT_FIT = BoostParams(trees=3, max_depth=2, row_share=0.7)
 
@@ -107,3 +108,11 @@ def test_a_stored_matrix_is_compressed_with_zstd(spark, tmp_path):
     assert_same_table(table.store(str(tmp_path)).rows, table.rows)
     groups = [pq.read_metadata(path) for path in tmp_path.glob("rows/*.parquet")]
     assert {own.row_group(0).column(0).compression for own in groups if own.num_rows} == {"ZSTD"}
+
+
+def test_moments_are_sent_by_a_few_tasks_per_core(spark):
+    cores, (x, labels) = spark.sparkContext.defaultParallelism, learnable_rows(200)
+    table = feature_table(spark, x[:, :2], labels).apply(lambda rows: rows.repartition(5 * cores))
+    pairs, both = pairwise_correlations(table), x[~np.isnan(x[:, 0]), :2]
+    assert f"Coalesce {2 * cores}" in physical_plan(pairs)
+    assert tuple(pairs.first()) == ("f0", "f1", len(both), pytest.approx(np.corrcoef(both.T)[0, 1]))
