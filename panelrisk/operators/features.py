@@ -185,6 +185,7 @@ def feature_history(
     rows = per_customer(
         up_to_cutoff(statements, max(as_of_dates)),
         lambda part: _aggregate_active(seen_from(part, as_of_dates), spec, [KEY, "as_of"], [vector]),
+        len(as_of_dates),
     )
     return FeatureTable(rows, tuple(names))
 

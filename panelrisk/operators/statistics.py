@@ -166,4 +166,4 @@ def window_snapshots(statements: DataFrame, spec: PanelSpec, as_of_dates: Sequen
             .select(KEY, "as_of", F.inline_outer("windows"))
         )
 
-    return per_customer(up_to_cutoff(statements, max(as_of_dates)), aggregate)
+    return per_customer(up_to_cutoff(statements, max(as_of_dates)), aggregate, len(as_of_dates))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from panelrisk.operators import skew
 from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary
 from panelrisk.operators.features import feature_matrix
+from panelrisk.operators.statistics import window_snapshots
 from panelrisk.spec import PanelSpec
 from tests.helpers import assert_same_table, feature_table, learnable_rows, physical_plan
 
@@ -129,3 +131,8 @@ def test_many_rows_are_not_routed_through_finished_trees_again_and_again(binned,
     monkeypatch.setattr(boosting, "_store_margins", noted)
     list(boosting.grow_forests(binned, [BoostParams(trees=7, learning_rate=0.1, max_depth=1)], cores=2))
     assert stored_after == [6]
+
+
+def test_a_task_builds_the_snapshots_of_a_bounded_number_of_customers(panel, monkeypatch):
+    dates = [date(2018, 1, 31), date(2018, 2, 28), date(2018, 3, 31)]
+    assert_tasks_follow_the_state(lambda: window_snapshots(*panel, dates), len(dates), monkeypatch)
