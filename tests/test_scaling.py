@@ -20,9 +20,11 @@ from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary
 from panelrisk.operators.features import feature_matrix
 from panelrisk.operators.statistics import window_snapshots
+from panelrisk.plans.deliveries import custom_extract_run
 from panelrisk.plans.training import cross_validated_scoring
 from panelrisk.spec import PanelSpec
 from tests.helpers import assert_same_table, feature_table, learnable_rows, physical_plan
+from tests.settings import NO_BROADCAST, session_settings
 
 SHORT_FIT = BoostParams(trees=3, max_depth=2, row_share=0.7)
 
@@ -146,3 +148,10 @@ def test_folds_that_are_fitted_together_share_the_cores(spark, tmp_path, monkeyp
     scores = cross_validated_scoring(spark, str(tmp_path), BoostParams(trees=1, max_depth=1), folds=2)
     assert scores.dropna(subset="y_hat").count() == 200
     assert given == [(spark.sparkContext.defaultParallelism + 1) // 2] * 2
+
+
+def test_the_matrix_of_an_extract_is_not_sorted_to_attach_exposures(spark, panel, tmp_path):
+    panel[0].write.csv(f"{tmp_path}/extract", header=True)
+    with session_settings(spark, NO_BROADCAST):
+        plan = physical_plan(custom_extract_run(spark, f"{tmp_path}/extract", f"{tmp_path}/run"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
