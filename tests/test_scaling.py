@@ -18,7 +18,7 @@ from panelrisk.models.params import BoostParams
 from panelrisk.operators import skew
 from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary
-from panelrisk.operators.features import feature_matrix
+from panelrisk.operators.features import feature_matrix, measure_matrix
 from panelrisk.operators.statistics import window_snapshots
 from panelrisk.plans.deliveries import custom_extract_run
 from panelrisk.plans.training import cross_validated_scoring
@@ -155,3 +155,8 @@ def test_the_matrix_of_an_extract_is_not_sorted_to_attach_exposures(spark, panel
     with session_settings(spark, NO_BROADCAST):
         plan = physical_plan(custom_extract_run(spark, f"{tmp_path}/extract", f"{tmp_path}/run"))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_wider_panel_has_fewer_customers_in_a_task(panel, monkeypatch):
+    wide = panel[0].selectExpr("customer_id", "s_2", *[f"b_15 + {i} AS m{i}" for i in range(12)])
+    assert_tasks_follow_the_state(lambda: measure_matrix(wide, PanelSpec.of(wide.schema)).to_rows(), 12, monkeypatch)
