@@ -18,7 +18,8 @@ from panelrisk.models.params import BoostParams
 from panelrisk.operators import skew
 from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary
-from panelrisk.operators.features import feature_matrix, measure_matrix
+from panelrisk.operators.feature_table import FeatureTable
+from panelrisk.operators.features import block_partitions, feature_matrix, measure_blocks, measure_matrix
 from panelrisk.operators.statistics import window_snapshots
 from panelrisk.plans.deliveries import custom_extract_run
 from panelrisk.plans.training import cross_validated_scoring
@@ -160,3 +161,17 @@ def test_the_matrix_of_an_extract_is_not_sorted_to_attach_exposures(spark, panel
 def test_a_wider_panel_has_fewer_customers_in_a_task(panel, monkeypatch):
     wide = panel[0].selectExpr("customer_id", "s_2", *[f"b_15 + {i} AS m{i}" for i in range(12)])
     assert_tasks_follow_the_state(lambda: measure_matrix(wide, PanelSpec.of(wide.schema)).to_rows(), 12, monkeypatch)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_blocks_stored_in_buckets_join_without_a_shuffle(spark, panel, tmp_path, monkeypatch, how):
+    monkeypatch.setattr(skew, "TASK_BYTES", 200 * skew.GROUP_BYTES)
+    blocks, buckets, tables = measure_blocks(*panel), block_partitions(*panel), spark.catalog.listTables()
+    base, recent = (blocks[months].store(f"{tmp_path}/{months}", buckets) for months in (None, 3))
+    with session_settings(spark, NO_BROADCAST):
+        joined = base.join(recent, how).rows
+        assert "Exchange" not in physical_plan(joined)
+        assert_same_table(joined, blocks[None].join(blocks[3], how).rows)
+    assert_same_table(FeatureTable.load(spark, f"{tmp_path}/3").rows, blocks[3].rows)
+    assert len(list(tmp_path.glob("3/rows/*.parquet"))) <= buckets
+    assert spark.catalog.listTables() == tables
