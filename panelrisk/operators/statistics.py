@@ -87,7 +87,7 @@ def _per_measure(statements: DataFrame, spec: PanelSpec, aggregates: Sequence[Co
         values = stacked(flagged, spec.measures, [KEY, *map(window_flag, spec.horizons)])
         return values.groupBy(KEY, "slot").agg(*aggregates)
 
-    return name_slots(per_customer(statements, aggregate), spec.measures, "measure")
+    return name_slots(per_customer(statements, aggregate, len(spec.measures)), spec.measures, "measure")
 
 
 def lifetime_statistics(statements: DataFrame, spec: PanelSpec) -> DataFrame:

@@ -20,7 +20,7 @@ from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary
 from panelrisk.operators.feature_table import FeatureTable
 from panelrisk.operators.features import block_partitions, feature_matrix, measure_blocks, measure_matrix
-from panelrisk.operators.statistics import window_snapshots
+from panelrisk.operators.statistics import trailing_statistics, window_snapshots
 from panelrisk.plans.deliveries import custom_extract_run
 from panelrisk.plans.training import cross_validated_scoring
 from panelrisk.spec import PanelSpec
@@ -175,3 +175,7 @@ def test_blocks_stored_in_buckets_join_without_a_shuffle(spark, panel, tmp_path,
     assert_same_table(FeatureTable.load(spark, f"{tmp_path}/3").rows, blocks[3].rows)
     assert len(list(tmp_path.glob("3/rows/*.parquet"))) <= buckets
     assert spark.catalog.listTables() == tables
+
+
+def test_a_task_builds_the_trailing_statistics_of_a_bounded_number_of_customers(panel, monkeypatch):
+    assert_tasks_follow_the_state(lambda: trailing_statistics(*panel), 2, monkeypatch)
