@@ -11,6 +11,7 @@ from panelrisk.operators.correlation import pairwise_correlations
 from panelrisk.operators.encoding import Vocabulary, level_outcomes, response_rates
 from panelrisk.operators.features import feature_matrix
 from panelrisk.operators.profile import describe, holdout_shift, sketch_cohorts, sketch_percentiles
+from panelrisk.operators.skew import sized_scans
 from panelrisk.operators.statistics import name_slots, stacked, with_every_slot
 from panelrisk.plans.inputs import saved_splits
 from panelrisk.sources.tables import read_panel
@@ -92,11 +93,14 @@ def feature_matrix_screen(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"avg(value) FILTER (WHERE {LABEL} = 1) AS defaulting_mean"),
         )
     )
-    return name_slots(screen, matrix.names, "feature")
+    with sized_scans(statements):
+        return name_slots(materialize(screen), matrix.names, "feature")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of features of the full matrix, to show which of them repeat each other."""
     statements, spec = read_panel(spark, data_dir)
     matrix = feature_matrix(statements, spec, Vocabulary.fit(statements, spec))
-    return pairwise_correlations(matrix.store(f"{output_folder(spark, 'feature_correlations')}/feature_matrix"))
+    with sized_scans(statements):
+        stored = matrix.store(f"{output_folder(spark, 'feature_correlations')}/feature_matrix")
+    return pairwise_correlations(stored)
